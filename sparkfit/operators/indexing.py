@@ -66,12 +66,13 @@ def zip_with_index(
     counts = tagged.groupBy("_part", *by).agg(F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        "_part", *by, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+        F.col("_part").alias("_o_part"), *[F.col(c).alias(f"_o_{c}") for c in by], "_first",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
     )
-    cond = [tagged["_part"] == offsets["_part"]] + [tagged[c].eqNullSafe(offsets[c]) for c in by]
+    cond = [F.col("_part") == F.col("_o_part")] + [F.col(c).eqNullSafe(F.col(f"_o_{c}")) for c in by]
     joined = tagged.join(offsets, cond, "inner")
-    idx = (tagged["_local"] - offsets["_first"] + offsets["_offset"]).alias(index_col)
-    return joined.select(*[tagged[c] for c in df.columns], idx)
+    idx = (F.col("_local") - F.col("_first") + F.col("_offset")).alias(index_col)
+    return joined.select(*df.columns, idx)
 
 
 def group_sizes(indexed: DataFrame, by: Sequence[str], index_col: str = "idx", size_col: str = "n") -> DataFrame:

@@ -114,7 +114,8 @@ def kth_smallest(cand: DataFrame, by: Sequence[str], m_col: str, h_col: str = "_
     bits = F.greatest(F.lit(0), F.least(F.lit(52), F.ceil(F.log2(F.col("_size") / F.lit(float(bucket_rows))))))
     sizes = sizes.withColumn("_shift", (F.lit(52) - bits).cast("int")).where(F.col("_m") >= 1)
     bucketed = cand.select(*by, h_col, tie_col).join(sizes.select(*by, "_shift", "_m"), by)
-    bucketed = bucketed.withColumn("_b", F.shiftright(F.col(h_col), F.col("_shift")))
+    # Hashes are below 2**52, so dividing by a power of two is exact in doubles.
+    bucketed = bucketed.withColumn("_b", F.floor(F.col(h_col) / F.pow(F.lit(2.0), F.col("_shift"))).cast("long"))
     counts = bucketed.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_c"), F.max("_m").alias("_m"))
     upto = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
     counts = counts.withColumn("_cum", F.sum("_c").over(upto))
