@@ -126,25 +126,31 @@ def batch_members(blocked: DataFrame, plan: DataFrame, by: Sequence[str], block_
     return whole.unionByName(rows.select(*whole.columns))
 
 
-def step_filter(blocked: DataFrame, plan: DataFrame, by: Sequence[str], step: int,
-                thresholds: DataFrame | None, choices: DataFrame | None) -> DataFrame:
-    """The rows of ``blocked`` in the batch of one step, for every run at once."""
-    by = list(by)
-    pc = with_plan_columns(plan).select(*by, "seed", "whole_blocks", "n_large", "size_small")
-    tagged = blocked.join(bounded_broadcast(pc), by)
-    parts = []
+def selections(thresholds: DataFrame | None, choices: DataFrame | None, by: str) -> dict:
+    """Driver-side selections of one run per step: ``t -> ('blocks', th, tk)`` or ``('rows', {size: [pos]})``.
+
+    Both frames hold one or a few rows per step, bounded by the run's steps
+    and block size, so they are safe to hold on the driver.
+    """
+    out: dict = {}
     if thresholds is not None:
-        thr = bounded_broadcast(thresholds.where(F.col("t") == step).drop("t"))
-        h = hash52(F.col("seed") + F.lit(step), STREAM_SAMPLE, F.col("block_id"))
-        parts.append(tagged.where("whole_blocks").join(thr, by).where(
-            at_or_below(h, F.col("block_id"), F.col("_th"), F.col("_tk"))).select(*blocked.columns))
+        for r in thresholds.collect():
+            out[int(r["t"])] = ("blocks", int(r["_th"]), int(r["_tk"]))
     if choices is not None:
-        ch = bounded_broadcast(choices.where(F.col("t") == step).drop("t"))
-        parts.append(
-            tagged.where(~F.col("whole_blocks")).withColumn("block_size", block_size_of("block_id"))
-            .join(ch, [*by, "block_size", "pos"], "left_semi").select(*blocked.columns)
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        for r in choices.collect():
+            entry = out.setdefault(int(r["t"]), ("rows", {}))
+            entry[1].setdefault(int(r["block_size"]), []).append(int(r["pos"]))
     return out
+
+
+def step_condition(selection, seed: int, step: int, n_large: int, size_small: int) -> F.Column:
+    """A filter selecting the batch rows of one step from its driver-side selection."""
+    if selection[0] == "blocks":
+        _, th, tk = selection
+        h = hash52(F.lit(seed + step), STREAM_SAMPLE, F.col("block_id"))
+        return at_or_below(h, F.col("block_id"), F.lit(th), F.lit(tk))
+    size = F.when(F.col("block_id") < F.lit(n_large), F.lit(size_small + 1)).otherwise(F.lit(size_small))
+    cond = F.lit(False)
+    for z, positions in selection[1].items():
+        cond = cond | ((size == F.lit(z)) & F.col("pos").isin(sorted(positions)))
+    return cond

@@ -192,7 +192,7 @@ def kfold_cost(spark: SparkSession, base: str, folds: int = 5, steps: int = 199,
     train_runs(blk, runs, "_run", raise_errors=False)
     models = spark.createDataFrame(
         [(r.key.rsplit("#", 1)[0], int(r.key.rsplit("#", 1)[1]), [float(v) for v in r.history[-1].weights],
-          float(r.full.cost(np.asarray(r.history[-1].weights, float))))
+          float(full_cost(r, r.history[-1].weights)))
          for r in runs if r.error is None],
         "dataset string, fold int, weights array<double>, train_cost double",
     )
