@@ -32,8 +32,10 @@ def parse_point_lines(spark: SparkSession, base: str, out: str | None = None) ->
     out = out or output_dir(spark, "parsed_points")
     p = with_file_mode_width(parsed(current_lines(spark, base), LENIENT))
     result = p.select("file_name", "line_no", "ok", F.col("values").alias("features"), "line")
-    result.write.mode("overwrite").partitionBy("ok").parquet(f"{out}/lines")
+    result.write.mode("overwrite").parquet(f"{out}/lines")
     stored = spark.read.parquet(f"{out}/lines")
+    stored.where("ok").select("file_name", "line_no", "features").write.mode("overwrite").parquet(f"{out}/points")
+    stored.where(~F.col("ok")).select("file_name", "line_no", "line").write.mode("overwrite").parquet(f"{out}/quarantine")
     return stored.select("file_name", "line_no", "ok", "features")
 
 
