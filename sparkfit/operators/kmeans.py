@@ -19,6 +19,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,13 +89,86 @@ def cluster_sums(assigned: DataFrame, by: Sequence[str], width: int, features: s
     )
 
 
+def _native(v):
+    return v.item() if hasattr(v, "item") else v
+
+
+def _partial_sums(by: list[str], features: str, centres: dict):
+    """A ``mapInPandas`` function: per partition, run and cluster, the size, error and vector sum.
+
+    ``centres`` (run key -> {cluster_id: centre}) is model state of at most
+    ``runs x k x d`` numbers. Points go to the nearest centre, ties to the
+    lowest ``cluster_id``; distances are computed with NumPy one centre at a
+    time, so memory stays linear in the batch.
+    """
+    tables = {}
+    for key, cs in centres.items():
+        ids = sorted(cs)
+        tables[key if isinstance(key, tuple) else (key,)] = (np.array(ids), np.array([cs[i] for i in ids], float))
+
+    def run(batches):
+        acc: dict = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            for key, grp in pdf.groupby(by, sort=False):
+                key = tuple(_native(k) for k in (key if isinstance(key, tuple) else (key,)))
+                if key not in tables:
+                    continue
+                ids, c = tables[key]
+                x = np.vstack(grp[features].to_numpy()).astype(float)
+                d = np.empty((x.shape[0], len(ids)))
+                for j in range(len(ids)):
+                    diff = x - c[j]
+                    d[:, j] = np.einsum("ij,ij->i", diff, diff)
+                best = d.argmin(axis=1)
+                for j, cid in enumerate(ids):
+                    mask = best == j
+                    if not mask.any():
+                        continue
+                    slot = acc.setdefault((key, int(cid)), [0, 0.0, np.zeros(x.shape[1])])
+                    slot[0] += int(mask.sum())
+                    slot[1] += float(d[mask, j].sum())
+                    slot[2] = slot[2] + x[mask].sum(axis=0)
+        rows = [dict(zip(by, key), cluster_id=cid, size=v[0], sse=v[1], total=v[2].tolist())
+                for (key, cid), v in acc.items()]
+        if rows:
+            yield pd.DataFrame(rows)
+
+    return run
+
+
+def round_sums(points: DataFrame, by: Sequence[str], centres: dict, features: str = "features") -> list:
+    """One Lloyd round for every run: rows of ``(by..., cluster_id, size, sse, total)``.
+
+    Each partition reduces its points to partial sums with NumPy; Spark then
+    adds the partials per run, cluster and position.
+    """
+    by = list(by)
+    keys = ", ".join(f"{c} {points.schema[c].dataType.simpleString()}" for c in by)
+    schema = f"{keys}, cluster_id int, size long, sse double, total array<double>"
+    partial = points.select(*by, features).mapInPandas(_partial_sums(by, features, centres), schema)
+    per_pos = partial.select(*by, "cluster_id", "size", "sse", F.posexplode("total").alias("pos", "v")).groupBy(
+        *by, "cluster_id", "pos").agg(F.sum("size").alias("size"), F.sum("sse").alias("sse"), F.sum("v").alias("v"))
+    rows: dict = {}
+    for r in per_pos.collect():
+        key = tuple(r[c] for c in by)
+        slot = rows.setdefault((key, int(r["cluster_id"])), {"size": int(r["size"]), "sse": float(r["sse"]), "t": {}})
+        slot["t"][int(r["pos"])] = float(r["v"])
+    out = []
+    for (key, cid), v in rows.items():
+        rec = dict(zip(by, key))
+        rec.update(cluster_id=cid, size=v["size"], sse=v["sse"], total=[v["t"][i] for i in sorted(v["t"])])
+        out.append(rec)
+    return out
+
+
 def _key_of(row, by):
     vals = tuple(row[c] for c in by)
     return vals[0] if len(vals) == 1 else vals
 
 
-def fit(points: DataFrame, by: Sequence[str], start: dict, rounds, features: str = "features",
-        widths: dict | None = None) -> dict:
+def fit(points: DataFrame, by: Sequence[str], start: dict, rounds, features: str = "features") -> dict:
     """Run k-means for every run in ``start`` (run key -> {cluster_id: centre}).
 
     ``rounds`` is an int or a dict run key -> rounds. ``points`` holds the
@@ -101,10 +176,7 @@ def fit(points: DataFrame, by: Sequence[str], start: dict, rounds, features: str
     key -> :class:`RunResult`.
     """
     by = list(by)
-    spark = points.sparkSession
-    key_fields = _key_schema(points, by)
     per_run = {k: (rounds[k] if isinstance(rounds, dict) else int(rounds)) for k in start}
-    width = max((len(v) for cs in start.values() for v in cs.values()), default=0)
     results = {k: RunResult(centres={int(c): list(v) for c, v in cs.items()}) for k, cs in start.items()}
     cached = points.select(*by, features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -112,10 +184,8 @@ def fit(points: DataFrame, by: Sequence[str], start: dict, rounds, features: str
             active = {k: results[k].centres for k in results if per_run[k] >= it and results[k].centres}
             if not active:
                 break
-            frame = centres_frame(spark, key_fields, active)
-            sums = cluster_sums(assign(cached, frame, by, features, bounded=True), by, width, features)
             got: dict = {}
-            for row in sums.collect():
+            for row in round_sums(cached, by, active, features):
                 got.setdefault(_key_of(row, by), []).append(row)
             for k in active:
                 rows = got.get(k, [])

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from sparkfit.functions.rng import STREAM_ROW, STREAM_SAMPLE, hash52
 from sparkfit.operators.sampling import at_or_below, kth_smallest
-from sparkfit.session import bounded_broadcast
+from sparkfit.session import broadcast_within
 
 
 def with_plan_columns(plan: DataFrame) -> DataFrame:
@@ -54,17 +54,25 @@ def _steps() -> F.Column:
     return F.explode(F.sequence(F.col("t_lo"), F.col("t_hi"))).alias("t")
 
 
-def block_thresholds(block_ids: DataFrame, plan: DataFrame, by: Sequence[str]) -> DataFrame:
+def plan_bounds(plan: DataFrame) -> tuple[int, int, int, int]:
+    """``(runs, most steps, most blocks, largest block)`` of a plan, which holds one row per run."""
+    row = plan.agg(F.count(F.lit(1)).alias("r"), F.max(F.col("t_hi") - F.col("t_lo") + 1).alias("t"),
+                   F.max("n_blocks").alias("b"), F.max(F.floor(F.col("n_rows") / F.col("n_blocks")) + 1).alias("z")).first()
+    return int(row["r"]), int(row["t"] or 0), int(row["b"] or 0), int(row["z"] or 0)
+
+
+def block_thresholds(block_ids: DataFrame, plan: DataFrame, by: Sequence[str], bounds: tuple | None = None) -> DataFrame:
     """``(by..., t, _th, _tk)`` for every whole-block run and step.
 
     ``block_ids`` lists the ``(by..., block_id)`` pairs of the blocked data, one
     row per block.
     """
     by = list(by)
-    p = bounded_broadcast(with_plan_columns(plan).where("whole_blocks").select(*by, "seed", "t_lo", "t_hi", "m_blocks"))
+    runs, steps, blocks, _ = bounds or plan_bounds(plan)
+    p = broadcast_within(with_plan_columns(plan).where("whole_blocks").select(*by, "seed", "t_lo", "t_hi", "m_blocks"), runs)
     cand = block_ids.join(p, by).select(*by, F.col("block_id").alias("_key"), "seed", "m_blocks", _steps())
     cand = cand.withColumn("_h", hash52(F.col("seed") + F.col("t"), STREAM_SAMPLE, F.col("_key")))
-    return kth_smallest(cand, [*by, "t"], "m_blocks")
+    return kth_smallest(cand, [*by, "t"], "m_blocks", max_group_rows=blocks)
 
 
 def row_choices(plan: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -96,6 +104,31 @@ def row_choices(plan: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def thresholds_by_run(thresholds: DataFrame, by: Sequence[str], runs: int) -> DataFrame:
+    """One row per run: its thresholds as arrays indexed by ``t - t_lo``, marked for broadcast.
+
+    The frame holds one row per run (and arrays of the run's steps), so its size
+    is fixed by the parameters.
+    """
+    by = list(by)
+    packed = thresholds.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("t", "_th", "_tk"))).alias("_thr"))
+    return broadcast_within(packed, runs)
+
+
+def drawing_steps(seed, block_id, t_lo, t_hi, thr) -> F.Column:
+    """The steps in ``t_lo..t_hi`` whose whole-block batch contains ``block_id``.
+
+    ``thr`` is the run's sorted array of ``(t, _th, _tk)``. Only the drawing
+    steps are returned, so expanding a block over them copies its row about
+    ``f * steps`` times rather than once per step.
+    """
+    def drawn(t):
+        th = F.element_at(thr, (t - t_lo + 1).cast("int"))
+        return at_or_below(hash52(seed + t, STREAM_SAMPLE, block_id), block_id, th["_th"], th["_tk"])
+
+    return F.filter(F.sequence(t_lo, t_hi), drawn)
+
+
 def batch_members(blocked: DataFrame, plan: DataFrame, by: Sequence[str], block_ids: DataFrame | None = None) -> DataFrame:
     """``blocked`` rows with a ``t`` column: one row per step that draws them.
 
@@ -104,23 +137,20 @@ def batch_members(blocked: DataFrame, plan: DataFrame, by: Sequence[str], block_
     """
     by = list(by)
     pc = with_plan_columns(plan)
+    bounds = plan_bounds(plan)
+    runs, steps = bounds[0], bounds[1]
     if block_ids is None:
         block_ids = blocked.select(*by, "block_id").distinct()
-    thr = bounded_broadcast(block_thresholds(block_ids, plan, by))
-    pb = bounded_broadcast(pc.where("whole_blocks").select(*by, "seed", "t_lo", "t_hi"))
-    chosen = (
-        block_ids.join(pb, by).select(*by, "block_id", "seed", _steps())
-        .withColumn("_h", hash52(F.col("seed") + F.col("t"), STREAM_SAMPLE, F.col("block_id")))
-        .join(thr, [*by, "t"])
-        .where(at_or_below(F.col("_h"), F.col("block_id"), F.col("_th"), F.col("_tk")))
-        .select(*by, "block_id", "t")
-    )
+    thr = thresholds_by_run(block_thresholds(block_ids, plan, by, bounds), by, runs)
+    pb = broadcast_within(pc.where("whole_blocks").select(*by, "seed", "t_lo", "t_hi"), runs)
+    steps_of = drawing_steps(F.col("seed"), F.col("block_id"), F.col("t_lo"), F.col("t_hi"), F.col("_thr"))
+    chosen = block_ids.join(pb, by).join(thr, by).select(*by, "block_id", F.explode(steps_of).alias("t"))
     whole = blocked.join(chosen, [*by, "block_id"])
-    pr = bounded_broadcast(pc.where(~F.col("whole_blocks")).select(*by, "n_large", "size_small"))
+    pr = broadcast_within(pc.where(~F.col("whole_blocks")).select(*by, "n_large", "size_small"), runs)
     rows = (
         blocked.join(pr, by)
         .withColumn("block_size", block_size_of("block_id"))
-        .join(row_choices(plan, by), [*by, "block_size", "pos"])
+        .join(broadcast_within(row_choices(plan, by), runs * steps * 2 * bounds[3]), [*by, "block_size", "pos"])
         .drop("block_size", "n_large", "size_small")
     )
     return whole.unionByName(rows.select(*whole.columns))

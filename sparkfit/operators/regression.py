@@ -74,8 +74,9 @@ class Stats:
         self.xx = xx
 
     def sse(self, w: np.ndarray) -> float:
-        """``sum(e^2)`` at ``w``; clipped at 0 against rounding."""
-        return max(0.0, float(w @ self.xx @ w - 2.0 * w @ self.xy + self.yy))
+        """``sum(e^2)`` at ``w``; clipped at 0 against rounding (infinite for diverged weights)."""
+        with np.errstate(over="ignore", invalid="ignore"):
+            return max(0.0, float(w @ self.xx @ w - 2.0 * w @ self.xy + self.yy))
 
     def cost(self, w: np.ndarray) -> float:
         return self.sse(w) / (2.0 * self.n)

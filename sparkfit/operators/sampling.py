@@ -101,15 +101,24 @@ def stratified_sample(df: DataFrame, by: Sequence[str], key: str, m: int, seed=4
 
 
 def kth_smallest(cand: DataFrame, by: Sequence[str], m_col: str, h_col: str = "_h", tie_col: str = "_key",
-                 bucket_rows: int = 50_000) -> DataFrame:
+                 bucket_rows: int = 50_000, max_group_rows: int | None = None) -> DataFrame:
     """Per group, the ``m``-th smallest ``(h, tie)`` pair as ``(by..., _th, _tk)``.
 
     ``h`` must be a 52-bit hash. The pairs are first counted in buckets of the
     hash's top bits, sized so that a bucket holds about ``bucket_rows`` rows;
     a window over the small count table finds the bucket holding rank ``m``, and
-    only that bucket is sorted. No task ever sorts a whole group.
+    only that bucket is sorted. No task ever sorts a whole group. When the
+    caller knows that no group exceeds ``bucket_rows`` rows (``max_group_rows``),
+    the groups are ranked directly in one window.
     """
     by = list(by)
+    if max_group_rows is not None and max_group_rows <= bucket_rows:
+        w = Window.partitionBy(*by).orderBy(h_col, tie_col)
+        return (
+            cand.withColumn("_r", F.row_number().over(w))
+            .where(F.col("_r") == F.col(m_col))
+            .select(*by, F.col(h_col).alias("_th"), F.col(tie_col).alias("_tk"))
+        )
     sizes = cand.groupBy(*by).agg(F.count(F.lit(1)).alias("_size"), F.max(m_col).alias("_m"))
     bits = F.greatest(F.lit(0), F.least(F.lit(52), F.ceil(F.log2(F.col("_size") / F.lit(float(bucket_rows))))))
     sizes = sizes.withColumn("_shift", (F.lit(52) - bits).cast("int")).where(F.col("_m") >= 1)

@@ -81,6 +81,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
+def broadcast_within(df: DataFrame, row_bound: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast ``df`` when its rows are bounded by ``row_bound``, known from the job's parameters.
+
+    For frames built from run settings (one row per run and step, say) the
+    bound is proven by construction, so no counting job is needed.
+    """
+    return F.broadcast(df) if row_bound <= max_rows else df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one stored table, ``<base_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")

@@ -32,8 +32,7 @@ STREAM_DATASET = "tide_wear"
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """The files of table ``name`` in ``folder`` (``name*.parquet``) as a stream."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema if max_files is None else \
-        spark.read.option("pathGlobFilter", f"{name}*.parquet").parquet(folder).schema
+    schema = spark.read.option("pathGlobFilter", f"{name}*.parquet").parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
@@ -275,9 +274,8 @@ def streaming_kmeans(spark: SparkSession, base: str, segment: str = DEFAULT_SEGM
             state = {cid: (c, 0.0) for cid, c in centres0.items()}
         new = []
         for (week,) in pts.select("week").distinct().orderBy("week").collect():
-            frame = kmeans.centres_frame(spark, [T.StructField("_run", T.IntegerType())], {0: {k: v[0] for k, v in state.items()}})
-            sums = kmeans.cluster_sums(kmeans.assign(pts.where(F.col("week") == F.lit(week)).withColumn("_run", F.lit(0)),
-                                                     frame, ["_run"], bounded=True), ["_run"], dim).collect()
+            week_pts = pts.where(F.col("week") == F.lit(week)).withColumn("_run", F.lit(0))
+            sums = kmeans.round_sums(week_pts, ["_run"], {0: {k: v[0] for k, v in state.items()}})
             got = {int(r["cluster_id"]): r for r in sums}
             for cid, (c, n) in list(state.items()):
                 m = int(got[cid]["size"]) if cid in got else 0
