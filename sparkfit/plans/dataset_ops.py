@@ -38,13 +38,16 @@ def export_sorted_rows(spark: SparkSession, base: str, order: Sequence[str] = EX
                        out: str | None = None) -> DataFrame:
     """Write ``examples`` to files in a total order and read them back with a gap-free ``pos``.
 
-    Positions come from a distributed index (no single-process collection);
+    Rows that tie on every key of ``order`` are further ordered by target
+    (nulls first), which makes the output deterministic. Positions come from a
+    distributed index (no single-process collection);
     rows are range-partitioned on ``pos`` and sorted within partitions, so the
     part files, read in name order, yield the rows in order.
     """
     out = out or output_dir(spark, "sorted_export")
     ex = read_table(spark, base, "examples").select("example_id", "dataset", "ingested_at", "batch_id", "target")
-    indexed = zip_with_index(ex, [F.col(c).asc_nulls_first() for c in order], "pos")
+    keys = [F.col(c).asc_nulls_first() for c in [*order, "target"]]
+    indexed = zip_with_index(ex, keys, "pos")
     n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     indexed.repartitionByRange(n, "pos").sortWithinPartitions("pos").write.mode("overwrite").parquet(f"{out}/rows")
     stored = spark.read.parquet(f"{out}/rows")

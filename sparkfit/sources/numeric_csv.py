@@ -3,7 +3,7 @@
 Lines reach Spark either as files (``spark.read.text``) or as a table of
 ``(file_name, line_no, line, loaded_at)`` rows. Three line rules exist:
 
-* **strict**, as the original reader: drop all trailing commas, split, trim
+* **strict**: drop all trailing commas, split, trim
   every character up to and including space from each field, read a number;
   any bad line fails the whole read;
 * **lenient**: remove one trailing carriage return and one trailing comma, trim
