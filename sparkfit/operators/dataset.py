@@ -29,6 +29,20 @@ def map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema:
     return df.mapInPandas(run, schema)
 
 
+def flat_map(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """Zero or more output rows per input row from a vectorised ``fn`` over pandas batches.
+
+    Prefer ``explode``/``posexplode``/``where`` when the mapping is expressible
+    with columns; this is for opaque functions.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            yield fn(pdf)
+
+    return df.mapInPandas(run, schema)
+
+
 def _partials(df: DataFrame, zero, seq_op, comb_op, has_zero: bool, state_schema: str) -> list:
     import pickle
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkfit.functions.rng import STREAM_INIT, hash52
-from sparkfit.functions.vectors import element, finite_vector, sum_elements
+from sparkfit.functions.vectors import distance_to, finite_vector, sum_elements
 from sparkfit.operators import kmeans
 from sparkfit.operators.cleaning import latest_versions
 from sparkfit.operators.indexing import top_k_per_group
@@ -72,15 +72,12 @@ def segment_points(spark: SparkSession, base: str, segment: str | None, dedupe:
 
 
 def _check_width(points: DataFrame, features: str = "features") -> int:
-    """Fail on a null, non-finite or differently sized vector; return the width."""
-    row = points.agg(
-        F.min(F.size(features)).alias("lo"), F.max(F.size(features)).alias("hi"),
-        F.sum(F.when(~finite_vector(features, F.size(features)), 1).otherwise(0)).alias("bad"),
-    ).first()
+    """Fail unless all vectors have one width; return the width."""
+    row = points.agg(F.min(F.size(features)).alias("lo"), F.max(F.size(features)).alias("hi")).first()
     if row["hi"] is None:
         raise ValueError("no points to cluster")
-    if row["bad"] or row["lo"] != row["hi"]:
-        raise ValueError("points must be finite vectors of one width")
+    if row["lo"] != row["hi"]:
+        raise ValueError(f"points must have one width, found {row['lo']} and {row['hi']}")
     return int(row["hi"])
 
 
@@ -94,10 +91,12 @@ def kmeans_embeddings(spark: SparkSession, base: str, k: int = 2, rounds: int =
 
     Starts from the given ``vec_id`` vectors, else from ``k`` rows chosen by
     ``seed``; after the last round every point is assigned to the final centres.
+    Rows without a finite vector cannot be placed and are left out; vectors of
+    different widths fail the job.
     """
     emb = read_table(spark, base, "embeddings").select(
         F.col("vec_id").alias("point_id"), F.col("embedding").cast("array<double>").alias("features")
-    )
+    ).where(finite_vector("features", F.size("features")))
     points = emb.withColumn("_run", F.lit(0))
     _check_width(points)
     if start_ids:
@@ -143,6 +142,22 @@ def assign_nearest_centre(spark: SparkSession, base: str, segment: str = DEFAULT
     return labelled.select("point_id", "observed_at", "cluster_id", F.sqrt("sq_distance").alias("distance"))
 
 
+DEFAULT_VECTOR = (1.0, -1.0, 0.5)
+
+
+def distance_to_vector(spark: SparkSession, base: str, segment: str = DEFAULT_SEGMENT,
+                       vector=DEFAULT_VECTOR) -> DataFrame:
+    """Euclidean distance of every valid point of a segment to a given vector.
+
+    Rows whose features are null, non-finite or not as wide as ``vector`` are
+    left out rather than truncated: ``(point_id, observed_at, distance)``.
+    """
+    v = [float(x) for x in vector]
+    fp = read_table(spark, base, "feature_points").where(F.col("segment") == F.lit(segment))
+    return fp.where(finite_vector("features", len(v))).select(
+        "point_id", "observed_at", distance_to("features", v).alias("distance"))
+
+
 def update_centres(spark: SparkSession, base: str) -> DataFrame:
     """One update step from the given centres, every segment: ``(segment, cluster_id, size, centre)``."""
     labelled, centres = _labelled_by_start(spark, base, None)
