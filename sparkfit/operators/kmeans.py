@@ -138,29 +138,40 @@ def _partial_sums(by: list[str], features: str, centres: dict):
     return run
 
 
+# Most partial rows (partitions x centres) added up on the driver; beyond it Spark adds them.
+PARTIALS_ON_DRIVER = 200_000
+
+
 def round_sums(points: DataFrame, by: Sequence[str], centres: dict, features: str = "features") -> list:
     """One Lloyd round for every run: rows of ``(by..., cluster_id, size, sse, total)``.
 
-    Each partition reduces its points to partial sums with NumPy; Spark then
-    adds the partials per run, cluster and position.
+    Each partition reduces its points to partial sums with NumPy, at most one
+    row per run and centre. When partitions times centres is small the partials
+    are added up on the driver; otherwise Spark adds them per run, cluster and
+    vector position.
     """
     by = list(by)
     keys = ", ".join(f"{c} {points.schema[c].dataType.simpleString()}" for c in by)
     schema = f"{keys}, cluster_id int, size long, sse double, total array<double>"
     partial = points.select(*by, features).mapInPandas(_partial_sums(by, features, centres), schema)
+    n_centres = sum(len(cs) for cs in centres.values())
+    acc: dict = {}
+    if points.rdd.getNumPartitions() * n_centres <= PARTIALS_ON_DRIVER:
+        for r in partial.collect():
+            slot = acc.setdefault((tuple(r[c] for c in by), int(r["cluster_id"])), [0, 0.0, None])
+            slot[0] += int(r["size"])
+            slot[1] += float(r["sse"])
+            vec = np.asarray(r["total"], float)
+            slot[2] = vec if slot[2] is None else slot[2] + vec
+        return [dict(zip(by, key), cluster_id=cid, size=v[0], sse=v[1], total=v[2].tolist())
+                for (key, cid), v in acc.items()]
     per_pos = partial.select(*by, "cluster_id", "size", "sse", F.posexplode("total").alias("pos", "v")).groupBy(
         *by, "cluster_id", "pos").agg(F.sum("size").alias("size"), F.sum("sse").alias("sse"), F.sum("v").alias("v"))
-    rows: dict = {}
     for r in per_pos.collect():
-        key = tuple(r[c] for c in by)
-        slot = rows.setdefault((key, int(r["cluster_id"])), {"size": int(r["size"]), "sse": float(r["sse"]), "t": {}})
-        slot["t"][int(r["pos"])] = float(r["v"])
-    out = []
-    for (key, cid), v in rows.items():
-        rec = dict(zip(by, key))
-        rec.update(cluster_id=cid, size=v["size"], sse=v["sse"], total=[v["t"][i] for i in sorted(v["t"])])
-        out.append(rec)
-    return out
+        slot = acc.setdefault((tuple(r[c] for c in by), int(r["cluster_id"])), [int(r["size"]), float(r["sse"]), {}])
+        slot[2][int(r["pos"])] = float(r["v"])
+    return [dict(zip(by, key), cluster_id=cid, size=v[0], sse=v[1], total=[v[2][i] for i in sorted(v[2])])
+            for (key, cid), v in acc.items()]
 
 
 def _key_of(row, by):
@@ -178,12 +189,21 @@ def fit(points: DataFrame, by: Sequence[str], start: dict, rounds, features: str
     by = list(by)
     per_run = {k: (rounds[k] if isinstance(rounds, dict) else int(rounds)) for k in start}
     results = {k: RunResult(centres={int(c): list(v) for c, v in cs.items()}) for k, cs in start.items()}
+    # A round that leaves a run's centres exactly unchanged is a fixed point:
+    # every later round repeats it, so those rounds are filled in, not recomputed.
+    settled: set = set()
     cached = points.select(*by, features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for it in range(1, max(per_run.values(), default=0) + 1):
-            active = {k: results[k].centres for k in results if per_run[k] >= it and results[k].centres}
+            for k in settled:
+                if per_run[k] >= it:
+                    res = results[k]
+                    last = [t for t in res.trace if t[0] == it - 1]
+                    res.trace.extend((it, cid, centre, size, sse) for _, cid, centre, size, sse in last)
+            active = {k: results[k].centres for k in results
+                      if per_run[k] >= it and results[k].centres and k not in settled}
             if not active:
-                break
+                continue
             got: dict = {}
             for row in round_sums(cached, by, active, features):
                 got.setdefault(_key_of(row, by), []).append(row)
@@ -191,6 +211,7 @@ def fit(points: DataFrame, by: Sequence[str], start: dict, rounds, features: str
                 rows = got.get(k, [])
                 round_sse = float(sum(r["sse"] for r in rows))
                 res = results[k]
+                before = res.centres
                 res.centres = {}
                 res.sizes = {}
                 for r in sorted(rows, key=lambda r: r["cluster_id"]):
@@ -200,6 +221,8 @@ def fit(points: DataFrame, by: Sequence[str], start: dict, rounds, features: str
                     res.sizes[int(r["cluster_id"])] = size
                 for cid in sorted(res.centres):
                     res.trace.append((it, cid, res.centres[cid], res.sizes[cid], round_sse))
+                if res.centres == before:
+                    settled.add(k)
     finally:
         cached.unpersist()
     return results
