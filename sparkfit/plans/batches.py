@@ -150,6 +150,6 @@ def holdout_split(spark: SparkSession, base: str, fraction: float = 0.2, seed: i
     split = ranked.join(sizes, "dataset").select(
         "example_id", "dataset", F.when(F.col("_rank") < quota, "test").otherwise("train").alias("side")
     )
-    split.write.mode("overwrite").partitionBy("side").parquet(f"{out}/split")
+    split.write.partitionBy("side").parquet(f"{out}/split")
     stored = spark.read.parquet(f"{out}/split")
     return stored.select("example_id", "dataset", "side")

@@ -17,6 +17,7 @@ from sparkfit.operators import kmeans
 from sparkfit.operators.cleaning import latest_versions
 from sparkfit.operators.indexing import top_k_per_group
 from sparkfit.session import bounded_broadcast, output_dir, read_table
+from sparkfit.sources.keyed_table import PartitionedTable
 
 DEFAULT_SEGMENT = "bearing_vibration"
 MAX_CENTRE_ROWS = 100_000
@@ -253,13 +254,13 @@ def cluster_point_table(spark: SparkSession, base: str, segment: str = DEFAULT_S
     all_current = current_points(read_table(spark, base, "feature_points").where(F.col("segment") == F.lit(segment)))
     pts, results = _given_runs(spark, base, segment, True, rounds)
     labelled = kmeans.final_labels(pts, ["segment"], results).select("point_id", "cluster_id", "distance")
-    labelled.write.mode("overwrite").parquet(f"{out}/labelled")
+    labelled.write.parquet(f"{out}/labelled")
     sizes = labelled.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size"))
     _final_centres_frame(spark, "segment", T.StringType(), results).join(sizes, "cluster_id", "left") \
-        .write.mode("overwrite").parquet(f"{out}/centres")
+        .write.parquet(f"{out}/centres")
     kept = spark.read.parquet(f"{out}/labelled")
     excluded = all_current.count() - kept.count()
-    spark.createDataFrame([(int(excluded),)], "excluded long").write.mode("overwrite").parquet(f"{out}/excluded")
+    spark.createDataFrame([(int(excluded),)], "excluded long").write.parquet(f"{out}/excluded")
     return kept
 
 
@@ -311,8 +312,8 @@ def run_cluster_requests(spark: SparkSession, base: str, out: str | None = None)
 
     A run is valid when ``k >= 1``, ``rounds >= 1`` and ``init`` (trimmed, any
     case) is ``given`` or ``random``. Rejected runs give one row with status
-    ``rejected``. Results go to ``out`` partitioned by ``run_id``, so a rerun
-    replaces that run's earlier results.
+    ``rejected``. Results are stored keyed by ``run_id`` under ``out``, so a
+    rerun replaces that run's earlier results for readers.
     """
     out = out or output_dir(spark, "cluster_requests")
     reqs = read_table(spark, base, "cluster_runs").withColumn("init_kind", F.lower(F.trim("init")))
@@ -351,5 +352,5 @@ def run_cluster_requests(spark: SparkSession, base: str, out: str | None = None)
                 rows.append((rid, "ok", cid, final_sizes.get((rid, cid), 0), res.centres[cid]))
     schema = "run_id long, status string, cluster_id int, size long, centre array<double>"
     df = spark.createDataFrame(rows, schema)
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(f"{out}/centres")
+    PartitionedTable(spark, f"{out}/centres", "run_id").merge(df, lambda _state, arrivals: arrivals)
     return df

@@ -32,10 +32,10 @@ def parse_point_lines(spark: SparkSession, base: str, out: str | None = None) ->
     out = out or output_dir(spark, "parsed_points")
     p = with_file_mode_width(parsed(current_lines(spark, base), LENIENT))
     result = p.select("file_name", "line_no", "ok", F.col("values").alias("features"), "line")
-    result.write.mode("overwrite").parquet(f"{out}/lines")
+    result.write.parquet(f"{out}/lines")
     stored = spark.read.parquet(f"{out}/lines")
-    stored.where("ok").select("file_name", "line_no", "features").write.mode("overwrite").parquet(f"{out}/points")
-    stored.where(~F.col("ok")).select("file_name", "line_no", "line").write.mode("overwrite").parquet(f"{out}/quarantine")
+    stored.where("ok").select("file_name", "line_no", "features").write.parquet(f"{out}/points")
+    stored.where(~F.col("ok")).select("file_name", "line_no", "line").write.parquet(f"{out}/quarantine")
     return stored.select("file_name", "line_no", "ok", "features")
 
 
@@ -81,7 +81,7 @@ def cluster_csv_files(spark: SparkSession, base: str, prefix: str = f"points/{CL
     """
     out = out or output_dir(spark, "csv_clusters")
     p = parsed(current_lines(spark, base, prefix), WHITESPACE)
-    p.where(~F.col("ok")).select("file_name", "line_no", "line").write.mode("overwrite").parquet(f"{out}/quarantine")
+    p.where(~F.col("ok")).select("file_name", "line_no", "line").write.parquet(f"{out}/quarantine")
     good = p.where("ok").select(
         F.lit(0).alias("_run"), F.concat_ws("#", "file_name", F.col("line_no").cast("string")).alias("point_key"),
         F.col("values").alias("features"),
@@ -100,6 +100,6 @@ def cluster_csv_files(spark: SparkSession, base: str, prefix: str = f"points/{CL
     spark.createDataFrame([(int(c), [float(x) for x in v]) for c, v in sorted(final.items())],
                           T.StructType([T.StructField("cluster_id", T.IntegerType()),
                                         T.StructField("centre", T.ArrayType(T.DoubleType()))])) \
-        .write.mode("overwrite").parquet(f"{out}/centres")
+        .write.parquet(f"{out}/centres")
     good.unpersist()
     return trace

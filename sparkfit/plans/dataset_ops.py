@@ -49,7 +49,7 @@ def export_sorted_rows(spark: SparkSession, base: str, order: Sequence[str] = EX
     keys = [F.col(c).asc_nulls_first() for c in [*order, "target"]]
     indexed = zip_with_index(ex, keys, "pos")
     n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    indexed.repartitionByRange(n, "pos").sortWithinPartitions("pos").write.mode("overwrite").parquet(f"{out}/rows")
+    indexed.repartitionByRange(n, "pos").sortWithinPartitions("pos").write.parquet(f"{out}/rows")
     stored = spark.read.parquet(f"{out}/rows")
     return stored.select("pos", "example_id", "dataset", "ingested_at", "batch_id", "target")
 
@@ -57,8 +57,9 @@ def export_sorted_rows(spark: SparkSession, base: str, order: Sequence[str] = EX
 def _file_sink(folder: str):
     """A per-partition side effect: write the partition's rows as JSON lines to its own file.
 
-    The file is written under a temporary name and renamed into place, so a
-    retried task replaces its own earlier output instead of duplicating it.
+    The file is written under a temporary name and renamed into place only when
+    complete. A retried task finds the finished file and skips it, so every row
+    is delivered exactly once and no file is ever replaced.
     """
 
     def deliver(rows) -> None:
@@ -67,12 +68,14 @@ def _file_sink(folder: str):
         ctx = TaskContext.get()
         part = ctx.partitionId() if ctx is not None else 0
         final = os.path.join(folder, f"part-{part:05d}.jsonl")
+        if os.path.exists(final):
+            return
         tmp = f"{final}.{ctx.attemptNumber() if ctx is not None else 0}.tmp"
         with open(tmp, "w") as fh:
             for r in rows:
                 fh.write(json.dumps({"example_id": r["example_id"], "dataset": r["dataset"], "target": r["target"]}))
                 fh.write("\n")
-        os.replace(tmp, final)
+        os.rename(tmp, final)
 
     return deliver
 

@@ -95,9 +95,9 @@ def quarantine_bad_examples(spark: SparkSession, base: str, out: str | None = No
     ex, specs = examples_and_specs(spark, base)
     judged = with_spec(ex, specs).withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
     rejected = judged.select("example_id", "ingested_at", "batch_id", "reason", "dataset")
-    rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
+    rejected.write.parquet(f"{out}/quarantine")
     stored = spark.read.parquet(f"{out}/quarantine")
-    stored.groupBy("dataset", "reason").agg(F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
+    stored.groupBy("dataset", "reason").agg(F.count(F.lit(1)).alias("rows")).write.parquet(
         f"{out}/counts")
     return stored.select("example_id", "ingested_at", "batch_id", "reason")
 
@@ -172,7 +172,7 @@ def standardize_features(spark: SparkSession, base: str, out: str | None = None)
     """
     out = out or output_dir(spark, "feature_scales")
     cl = clean(spark, base)
-    feature_scales(cl).write.mode("overwrite").parquet(f"{out}/scales")
+    feature_scales(cl).write.parquet(f"{out}/scales")
     scales = bounded_broadcast(spark.read.parquet(f"{out}/scales"))
     return cl.join(scales, "dataset").select("example_id", "dataset", "target", standardized(cl, scales).alias("scaled"))
 
@@ -235,29 +235,25 @@ def merge_winners(state: DataFrame | None, arrivals: DataFrame) -> DataFrame:
     return latest_versions(rows)
 
 
-def upsert_clean_examples(spark: SparkSession, base: str, out: str | None = None, batches: int = 1) -> DataFrame:
+def upsert_clean_examples(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Merge every delivery into a keyed table of current versions; return the clean ones.
 
-    Arrivals are merged in ``batches`` groups of loader batches; each merge
-    writes a new numbered version of the state (all current versions, clean or
-    not) and only then advances a marker file, so a stop leaves the previous
-    version intact and a restart repeats the merge harmlessly. Rejected current
-    versions are written with their reason.
+    A merge writes a new numbered version of the state (all current versions,
+    clean or not) and only then commits it, so a stop leaves the previous
+    version intact and a restart repeats the merge harmlessly. Merging is a max
+    per key, so merging the same rows again, or in other batches, gives the same
+    table; the streaming job of the same name merges arrival by arrival.
+    Rejected current versions are written with their reason.
     """
     from sparkfit.sources.keyed_table import KeyedTable
 
     out = out or output_dir(spark, "clean_examples")
     ex, specs = examples_and_specs(spark, base)
     table = KeyedTable(spark, f"{out}/state")
-    if batches <= 1:
-        table.merge(ex, merge_winners)
-    else:
-        bucket = F.pmod(F.col("batch_id"), F.lit(batches))
-        for b in range(batches):
-            table.merge(ex.where(bucket == b), merge_winners)
+    table.merge(ex, merge_winners)
     current = with_spec(table.read(), specs).withColumn("reason", rejection_reason())
     current.where(F.col("reason").isNotNull()).select("example_id", "dataset", "ingested_at", "batch_id", "reason") \
-        .write.mode("overwrite").parquet(f"{out}/quarantine")
+        .write.parquet(f"{out}/quarantine")
     return current.where(F.col("reason").isNull()).select(
         "example_id", "dataset", "event_time", "ingested_at", "target", "features"
     )

@@ -30,6 +30,7 @@ from sparkfit.plans.regression import check_weights, declared_width
 from sparkfit.functions.rng import STREAM_SPLIT, hash52
 from sparkfit.operators.regression import least_squares
 from sparkfit.session import bounded_broadcast, output_dir, read_table
+from sparkfit.sources.keyed_table import PartitionedTable
 
 TRAIN_DATASET = "tide_wear"
 GRID_OPTIMIZERS = ("sgd", "adagrad")
@@ -54,11 +55,21 @@ def _train_one(spark: SparkSession, base: str, dataset: str, settings: Settings)
     return run
 
 
+def replace_runs(df: DataFrame, path: str) -> PartitionedTable:
+    """Store ``df`` in a run-keyed table at ``path``; the runs it holds replace their earlier rows.
+
+    Earlier versions are kept, never deleted: readers see each run's latest.
+    """
+    table = PartitionedTable(df.sparkSession, path, "run_id")
+    table.merge(df, lambda _state, arrivals: arrivals)
+    return table
+
+
 def write_history(history: DataFrame, weights: Sequence[float], out: str) -> None:
     """Write a history table and its final weights as the model."""
-    history.write.mode("overwrite").parquet(f"{out}/history")
+    history.write.parquet(f"{out}/history")
     history.sparkSession.createDataFrame([([float(w) for w in weights],)], "weights array<double>") \
-        .write.mode("overwrite").parquet(f"{out}/model")
+        .write.parquet(f"{out}/model")
 
 
 def _fit(spark: SparkSession, base: str, dataset: str, settings: Settings, out: str | None) -> DataFrame:
@@ -103,7 +114,7 @@ def compare_optimizer_curves(spark: SparkSession, base: str, dataset: str = TRAI
                 rows.append((name, i, float(e.batch_cost), [float(v) for v in e.weights], final))
     schema = "optimizer string, entry int, batch_cost double, weights array<double>, final_weights array<double>"
     out = out or output_dir(spark, "optimizer_curves")
-    spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{out}/curves")
+    spark.createDataFrame(rows, schema).write.parquet(f"{out}/curves")
     return spark.read.parquet(f"{out}/curves")
 
 
@@ -244,8 +255,8 @@ def request_problem(row, widths: dict, has_rows: set) -> str | None:
 def run_training_requests(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Validate and train every requested run; write one history table per run and a final model each.
 
-    Histories are written partitioned by ``run_id`` with dynamic overwrite, so
-    rerunning a request replaces only its own history. A run whose weights stop
+    Histories and models are stored keyed by ``run_id``, so rerunning a request
+    replaces only its own rows. A run whose weights stop
     being finite is reported as rejected with reason ``diverged``.
     """
     out = out or output_dir(spark, "training_requests")
@@ -275,10 +286,9 @@ def run_training_requests(spark: SparkSession, base: str, out: str | None = None
             result.append((rid, "ok", None, w, float(full_cost(run, w))))
             hist += [(rid, *h) for h in history_rows(run.history)]
     hist_schema = T.StructType([T.StructField("run_id", T.LongType()), *HISTORY_SCHEMA.fields])
-    spark.createDataFrame(hist, hist_schema).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("run_id").parquet(f"{out}/history")
+    replace_runs(spark.createDataFrame(hist, hist_schema), f"{out}/history")
     df = spark.createDataFrame(result, "run_id long, status string, reason string, final_weights array<double>, final_cost double")
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(f"{out}/models")
+    replace_runs(df, f"{out}/models")
     return df
 
 
@@ -333,8 +343,8 @@ def final_model_from_checkpoints(spark: SparkSession, base: str) -> DataFrame:
 def write_training_history(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Store checkpointed histories in long form, one row per run, entry and feature.
 
-    The table is partitioned by ``run_id`` and written with dynamic partition
-    overwrite, so writing a run again replaces exactly its rows.
+    The table is keyed by ``run_id``: writing a run again replaces exactly its
+    rows for readers, while earlier versions stay on disk untouched.
     """
     out = out or output_dir(spark, "training_history")
     ckpt = read_table(spark, base, "run_checkpoints").dropDuplicates()
@@ -347,8 +357,8 @@ def write_training_history(spark: SparkSession, base: str, out: str | None = Non
         "run_id", F.col("entry").cast("int"), F.col("feature").cast("int"), "weight",
         F.get("recorded_step", F.col("feature")).alias("recorded_step"), "batch_cost",
     )
-    long.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(f"{out}/history")
-    return spark.read.parquet(f"{out}/history").select("run_id", "entry", "feature", "weight", "recorded_step", "batch_cost")
+    table = replace_runs(long, f"{out}/history")
+    return table.read().select("run_id", "entry", "feature", "weight", "recorded_step", "batch_cost")
 
 
 def resume_stopped_training(spark: SparkSession, base: str, run_id: int = 10022, out: str | None = None) -> DataFrame:
@@ -381,10 +391,8 @@ def resume_stopped_training(spark: SparkSession, base: str, run_id: int = 10022,
             for i, e in enumerate(run.history)]
     df = spark.createDataFrame(rows, "entry int, batch_cost double, weights array<double>, "
                                      "recorded_step array<double>, resumed boolean")
-    df.select(F.lit(run_id).cast("long").alias("run_id"), "entry", "batch_cost", "weights", "recorded_step",
-              F.current_timestamp().alias("written_at")) \
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id") \
-        .parquet(f"{out}/checkpoints")
+    replace_runs(df.select(F.lit(run_id).cast("long").alias("run_id"), "entry", "batch_cost", "weights",
+                           "recorded_step", F.current_timestamp().alias("written_at")), f"{out}/checkpoints")
     return df
 
 

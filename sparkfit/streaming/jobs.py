@@ -24,7 +24,7 @@ from sparkfit.plans.clustering import DEFAULT_SEGMENT, centre_widths, centres_by
 from sparkfit.plans.examples import utc_date
 from sparkfit.plans.regression import valid_models
 from sparkfit.session import bounded_broadcast, output_dir, read_table
-from sparkfit.sources.keyed_table import KeyedTable
+from sparkfit.sources.keyed_table import KeyedTable, PartitionedTable
 
 DAY_MICROS = 86_400_000_000
 STREAM_DATASET = "tide_wear"
@@ -112,10 +112,12 @@ def stream_dataset_counts(spark: SparkSession, base: str, source: str | None = N
     """Running deliveries and distinct examples per dataset and UTC event day, dropping rows over a day late.
 
     The state is one row per ``(dataset, event_day, example_id)`` with its
-    delivery count, merged once per micro-batch epoch.
+    delivery count, merged once per micro-batch epoch. It is partitioned by
+    event day, and accepted rows are at most a day late, so a micro-batch
+    rewrites only the few days it touches.
     """
     out = out or output_dir(spark, "stream_counts")
-    table = KeyedTable(spark, f"{out}/state")
+    table = PartitionedTable(spark, f"{out}/state", "event_day")
     keys = ["dataset", "event_day", "example_id"]
 
     def merge(batch: DataFrame, epoch: int) -> None:

@@ -86,3 +86,20 @@ def test_replayed_epoch_is_skipped(spark, tmp_path):
     assert table.merge(df, add, epoch=0) == 1
     assert table.merge(df, add, epoch=1) == 2
     assert table.read().count() == 2
+
+
+def test_partitioned_table_rewrites_only_touched_partitions(spark, tmp_path):
+    from sparkfit.sources.keyed_table import PartitionedTable
+
+    table = PartitionedTable(spark, str(tmp_path / "p"), "day")
+    add = lambda s, a: a if s is None else s.unionByName(a).groupBy("day", "k").agg(F.sum("v").alias("v"))
+    table.merge(spark.createDataFrame([(1, "a", 1), (2, "a", 1)], "day int, k string, v long"), add, epoch=0)
+    first = table.current()
+    table.merge(spark.createDataFrame([(2, "a", 5)], "day int, k string, v long"), add, epoch=1)
+    table.merge(spark.createDataFrame([(2, "a", 5)], "day int, k string, v long"), add, epoch=1)
+    got = sorted((r["day"], r["k"], r["v"]) for r in table.read().collect())
+    assert got == [(1, "a", 1), (2, "a", 6)]
+    import json
+
+    before, after = json.loads(first["extras"])["parts"], json.loads(table.current()["extras"])["parts"]
+    assert before["1"] == after["1"] and before["2"] != after["2"]
