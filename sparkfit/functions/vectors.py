@@ -43,15 +43,6 @@ def element(arr, i: int) -> Column:
     return F.get(col(arr), i)
 
 
-def dot_values(arr, weights: Sequence[float]) -> Column:
-    """``arr . weights`` for a driver-side weight vector, unrolled."""
-    total = None
-    for i, w in enumerate(weights):
-        term = element(arr, i) * F.lit(float(w))
-        total = term if total is None else total + term
-    return total if total is not None else F.lit(0.0)
-
-
 def with_intercept(arr) -> Column:
     """``[1.0] + arr`` as doubles."""
     return F.concat(F.array(F.lit(1.0)), col(arr).cast("array<double>"))

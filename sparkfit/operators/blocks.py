@@ -53,15 +53,3 @@ def pack_blocks(df: DataFrame, key: str, block_size, by: Sequence[str] = ()) ->
     )
     return out.drop(ALL) if not list(by) else out
 
-
-def block_shape(blocked: DataFrame, by: Sequence[str], width_col: str = "width") -> DataFrame:
-    """Blocks, rows and feature width per group of a blocked frame.
-
-    The width is checked to be the same on every row, as training requires.
-    """
-    return blocked.groupBy(*by).agg(
-        F.count_distinct("block_id").alias("blocks"),
-        F.count(F.lit(1)).alias("examples"),
-        F.min(width_col).alias("_wmin"),
-        F.max(width_col).alias("features"),
-    )

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkfit.functions.rng import STREAM_INIT, hash52
-from sparkfit.functions.vectors import squared_distance, sum_elements
+from sparkfit.functions.vectors import squared_distance
 from sparkfit.operators.indexing import top_k_per_group
 from sparkfit.session import bounded_broadcast
 
@@ -80,13 +80,6 @@ def assign(points: DataFrame, centres: DataFrame, by: Sequence[str], features: s
     )
 
 
-def cluster_sums(assigned: DataFrame, by: Sequence[str], width: int, features: str = "features") -> DataFrame:
-    """Per run and cluster: ``size``, ``sse`` and the element-wise ``total`` of the points."""
-    return assigned.groupBy(*by, "cluster_id").agg(
-        F.count(F.lit(1)).alias("size"),
-        F.sum("sq_distance").alias("sse"),
-        F.array(*sum_elements(features, width)).alias("total"),
-    )
 
 
 def _native(v):

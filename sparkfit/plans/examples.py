@@ -16,7 +16,6 @@ from sparkfit.session import bounded_broadcast, output_dir, read_table
 
 DEFAULT_DATASET = "grid_load_hourly"
 DAY_MICROS = 86_400_000_000
-HOUR_MICROS = 3_600_000_000
 QUANTILES = (0.01, 0.5, 0.99)
 
 
@@ -34,9 +33,6 @@ def utc_date(ts) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(DAY_MICROS)).cast("int"))
 
 
-def utc_hour_start(ts) -> F.Column:
-    """The timestamp truncated to its UTC hour."""
-    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(HOUR_MICROS)) * F.lit(HOUR_MICROS))
 
 
 def count_examples_by_dataset(spark: SparkSession, base: str) -> DataFrame:

@@ -19,13 +19,12 @@ from pyspark.sql import types as T
 
 from sparkfit.functions.vectors import dot, with_intercept
 from sparkfit.operators.blocks import pack_blocks
-from sparkfit.operators.cleaning import latest_versions
 from sparkfit.operators.indexing import zip_with_index
 from sparkfit.operators.training import (
-    HISTORY_SCHEMA, Batch, Entry, Run, Settings, TrainingError, full_cost, history_frame, history_rows, train_loop,
+    HISTORY_SCHEMA, Batch, Entry, Run, Settings, full_cost, history_frame, history_rows, train_loop,
     train_runs,
 )
-from sparkfit.plans.examples import DEFAULT_DATASET, clean, feature_scales, standardized
+from sparkfit.plans.examples import clean, feature_scales, standardized
 from sparkfit.plans.regression import check_weights, declared_width
 from sparkfit.functions.rng import STREAM_SPLIT, hash52
 from sparkfit.operators.regression import least_squares

@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from sparkfit.sources.numeric_csv import LENIENT, STRICT, WHITESPACE, BadLineError, parsed, strict_vectors, with_file_mode_width
+from sparkfit.sources.numeric_csv import (
+    LENIENT, STRICT, WHITESPACE, BadLineError, parsed, read_text_points, strict_vectors, with_file_mode_width,
+)
 
 
 def lines(spark, texts, file_name="f.csv"):
@@ -55,3 +57,11 @@ def test_file_mode_width(spark):
     assert [r["ok"] for r in got] == [True, False, True, False, False, True]
     tie = with_file_mode_width(parsed(lines(spark, ["1,2", "3"]), LENIENT)).orderBy("line_no").collect()
     assert [r["ok"] for r in tie] == [False, True]
+
+
+def test_text_file_points(spark, scratch):
+    path = f"{scratch}/pts.csv"
+    with open(path, "w") as fh:
+        fh.write("1,2\n3, 4,\n\nx,y\n")
+    got = sorted((r["ok"], tuple(r["features"] or ())) for r in read_text_points(spark, path).collect())
+    assert got == [(False, ()), (False, ()), (True, (1.0, 2.0)), (True, (3.0, 4.0))]
