@@ -11,6 +11,8 @@ replayed batch is applied exactly once.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,9 +139,11 @@ def stream_hourly_cost(spark: SparkSession, base: str, source: str | None = None
 
     A windowed aggregation with a one-day event-time watermark keeps only open
     windows in state and emits updated windows per micro-batch; they replace
-    their earlier values in the result table. Since a row is accepted only
-    within a day of its event time, a window is final once deliveries a day
-    past its end have arrived: each window is then appended once to ``closed``.
+    their earlier values in a result table partitioned by window day, so a
+    batch rewrites only the days it touches. A row is accepted only within a
+    day of its event time, so a window is final once deliveries a day past its
+    end have arrived: the commit keeps that arrival frontier, and each window is
+    appended once to ``closed`` when the frontier first passes it.
     """
     out = out or output_dir(spark, "stream_hourly")
     rows = _on_time(_clean_scored(table_stream(spark, source or base, "examples", max_files), spark, base))
@@ -147,7 +151,7 @@ def stream_hourly_cost(spark: SparkSession, base: str, source: str | None = None
         F.count(F.lit(1)).alias("n"), F.sum(F.col("residual") * F.col("residual")).alias("sse"),
         F.max("ingested_at").alias("last_arrival"),
     )
-    table = KeyedTable(spark, f"{out}/state")
+    table = PartitionedTable(spark, f"{out}/state", "window_day")
 
     def replace(state, arrivals):
         if state is None:
@@ -156,19 +160,26 @@ def stream_hourly_cost(spark: SparkSession, base: str, source: str | None = None
         return keep.unionByName(arrivals)
 
     def merge(batch: DataFrame, epoch: int) -> None:
+        cur = table.current()
+        if cur is not None and cur["epoch"] is not None and epoch <= cur["epoch"]:
+            return
         upd = batch.select("dataset", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                           "n", "sse", "last_arrival", F.lit(False).alias("closed"))
-        cur = table.read()
-        frontier_rows = [r[0] for r in upd.agg(F.max("last_arrival")).collect()] + (
-            [cur.agg(F.max("last_arrival")).first()[0]] if cur is not None else [])
-        frontier = max((f for f in frontier_rows if f is not None), default=None)
-        merged = replace(cur, upd)
-        newly = None
-        if frontier is not None:
-            final = F.col("window_end") + F.expr("INTERVAL 1 DAY") <= F.lit(frontier)
-            newly = merged.where(final & ~F.col("closed")).select("dataset", "window_start", "n", "sse")
-            merged = merged.withColumn("closed", F.col("closed") | final)
-        table.merge(upd, lambda _s, _a: merged, epoch, extras={"closed": newly} if newly is not None else None)
+                           "n", "sse", "last_arrival").withColumn("window_day", utc_date("window_start"))
+        span = upd.agg(F.max("last_arrival").alias("hi"), F.min("window_start").alias("lo")).first()
+        if span["hi"] is None:
+            return
+        old = table.meta().get("frontier")
+        old = dt.datetime.fromisoformat(old) if old else None
+        new = max(span["hi"], old) if old else span["hi"]
+        # Windows closing in this batch end within (old - 1 day, new - 1 day]; read those days
+        # (with a day of margin either side) besides the days the batch touches.
+        start = (old - dt.timedelta(days=2)) if old else span["lo"] - dt.timedelta(days=1)
+        days = [(start + dt.timedelta(days=i)).date().isoformat() for i in range((new - start).days + 2)]
+        window = replace(table.read_parts(days), upd.where(F.col("window_day").cast("string").isin(days)))
+        final_by = F.col("window_end") + F.expr("INTERVAL 1 DAY")
+        closing = window.where((final_by <= F.lit(new)) & ((final_by > F.lit(old)) if old else F.lit(True)))
+        table.merge(upd, replace, epoch, extras={"closed": closing.select("dataset", "window_start", "n", "sse")},
+                    meta={"frontier": new.isoformat()})
 
     _run(agg.writeStream.outputMode("update").foreachBatch(merge), f"{out}/_checkpoint")
     return table.read().select(

@@ -16,6 +16,7 @@ def ts(minutes):
 
 
 def rows():
+    """Deliveries made up for the test, including corrupted targets and features."""
     nan, inf = float("nan"), float("inf")
     return [
         # 1: delivered twice identically, then corrected with a later arrival.
