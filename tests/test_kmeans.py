@@ -56,3 +56,9 @@ def test_flagship(spark, data_dir, sf, sizes, sse):
     rows = kmeans_embeddings(spark, f"{data_dir}/{sf}").orderBy("cluster_id").collect()
     assert [r["size"] for r in rows] == sizes
     assert sum(r["sse"] for r in rows) == pytest.approx(sse, abs=1e-6)
+
+
+def test_given_starting_ids_fix_the_result(spark, data_dir):
+    rows = kmeans_embeddings(spark, f"{data_dir}/sf0.001", start_ids=[82, 352]).orderBy("cluster_id").collect()
+    assert [r["size"] for r in rows] == [260, 240]
+    assert sum(r["sse"] for r in rows) == pytest.approx(490.829912, abs=1e-6)

@@ -164,3 +164,13 @@ def test_kfold(spark, base):
     assert len(rows) == 40
     for r in rows:
         assert r["folds"] == 3 and r["n"] == n[r["dataset"]] and r["test_cost"] >= 0
+
+
+def test_cluster_request_rerun_replaces_its_rows(spark, base, scratch):
+    first = clustering.run_cluster_requests(spark, base, out=scratch).count()
+    clustering.run_cluster_requests(spark, base, out=scratch)
+    from sparkfit.sources.keyed_table import PartitionedTable
+
+    stored = PartitionedTable(spark, f"{scratch}/centres", "run_id").read()
+    assert stored.count() == first
+    assert stored.groupBy("run_id", "cluster_id").count().where("count > 1").count() == 0
