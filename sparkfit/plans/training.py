@@ -360,18 +360,23 @@ def write_training_history(spark: SparkSession, base: str, out: str | None = Non
     return table.read().select("run_id", "entry", "feature", "weight", "recorded_step", "batch_cost")
 
 
-def resume_stopped_training(spark: SparkSession, base: str, run_id: int = 10022, out: str | None = None) -> DataFrame:
+def resume_stopped_training(spark: SparkSession, base: str, run_id: int = 10022, out: str | None = None,
+                            checkpoints: str | None = None) -> DataFrame:
     """Continue a stopped run from its last complete checkpointed entry to its final step.
 
-    The checkpoint table for the run (``out``/checkpoints) receives the kept
-    prefix and the new entries, keyed by entry, so resuming again from it
-    continues where this run stopped.
+    Entries are read from the stored ``run_checkpoints`` table, or from
+    ``checkpoints``, a checkpoint table written by an earlier resumption. The
+    kept prefix and the new entries are written to ``out``/checkpoints in the
+    same layout, keyed by run, so a resumption can itself be resumed.
     """
     out = out or output_dir(spark, "resumed")
     row = _request(spark, base, run_id)
     width = declared_width(spark, base, row["dataset"]) + 1
     s = _settings_of(row)
-    ckpt = read_table(spark, base, "run_checkpoints").where(F.col("run_id") == F.lit(run_id))
+    source = PartitionedTable(spark, checkpoints, "run_id").read() if checkpoints else read_table(spark, base, "run_checkpoints")
+    if source is None:
+        raise ValueError(f"no checkpoints at {checkpoints}")
+    ckpt = source.where(F.col("run_id") == F.lit(run_id))
     last = complete_prefix(ckpt).first()
     if last is None:
         raise ValueError(f"run {run_id} has no complete checkpointed entry")

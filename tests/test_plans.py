@@ -174,3 +174,12 @@ def test_cluster_request_rerun_replaces_its_rows(spark, base, scratch):
     stored = PartitionedTable(spark, f"{scratch}/centres", "run_id").read()
     assert stored.count() == first
     assert stored.groupBy("run_id", "cluster_id").count().where("count > 1").count() == 0
+
+
+def test_a_resumption_can_be_resumed(spark, base, scratch):
+    first = training.resume_stopped_training(spark, base, 10022, out=f"{scratch}/a").orderBy("entry").collect()
+    again = training.resume_stopped_training(spark, base, 10022, out=f"{scratch}/b",
+                                             checkpoints=f"{scratch}/a/checkpoints").orderBy("entry").collect()
+    assert len(again) == len(first)
+    assert all(not r["resumed"] for r in again)
+    assert [r["weights"] for r in again] == [pytest.approx(r["weights"]) for r in first]
