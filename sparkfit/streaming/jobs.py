@@ -46,6 +46,24 @@ def _run(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def once_per_batch(fn):
+    """Wrap a ``foreachBatch`` function so that the micro-batch is computed once.
+
+    The functions read their batch several times (touched keys, merge, side
+    tables); persisting it keeps the source read and any stateful aggregation
+    from running again for each use.
+    """
+
+    def run(batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist()
+        try:
+            fn(batch, epoch)
+        finally:
+            batch.unpersist()
+
+    return run
+
+
 def _on_time(df: DataFrame, limit_micros: int = DAY_MICROS) -> DataFrame:
     """Rows with an event time that arrived at most ``limit_micros`` after it."""
     lag = F.unix_micros("ingested_at") - F.unix_micros("event_time")
@@ -127,7 +145,7 @@ def stream_dataset_counts(spark: SparkSession, base: str, source: str | None = N
             .groupBy(*keys).agg(F.count(F.lit(1)).alias("deliveries"))
         table.merge(per, _sum_by(keys, ["deliveries"]), epoch)
 
-    _run(table_stream(spark, source or base, "examples", max_files).writeStream.foreachBatch(merge), f"{out}/_checkpoint")
+    _run(table_stream(spark, source or base, "examples", max_files).writeStream.foreachBatch(once_per_batch(merge)), f"{out}/_checkpoint")
     state = table.read()
     return state.groupBy("dataset", "event_day").agg(
         F.sum("deliveries").cast("long").alias("deliveries"), F.count(F.lit(1)).alias("distinct_examples"))
@@ -181,7 +199,7 @@ def stream_hourly_cost(spark: SparkSession, base: str, source: str | None = None
         table.merge(upd, replace, epoch, extras={"closed": closing.select("dataset", "window_start", "n", "sse")},
                     meta={"frontier": new.isoformat()})
 
-    _run(agg.writeStream.outputMode("update").foreachBatch(merge), f"{out}/_checkpoint")
+    _run(agg.writeStream.outputMode("update").foreachBatch(once_per_batch(merge)), f"{out}/_checkpoint")
     return table.read().select(
         "dataset", "window_start", F.col("n").cast("long"), (F.col("sse") / (F.lit(2.0) * F.col("n"))).alias("cost"))
 
@@ -207,7 +225,7 @@ def stream_upsert_examples(spark: SparkSession, base: str, source: str | None =
         table.merge(batch, combine, epoch,
                     extras={"quarantine": rejected.select("example_id", "ingested_at", "batch_id", "reason")})
 
-    _run(table_stream(spark, source or base, "examples", max_files).writeStream.foreachBatch(merge), f"{out}/_checkpoint")
+    _run(table_stream(spark, source or base, "examples", max_files).writeStream.foreachBatch(once_per_batch(merge)), f"{out}/_checkpoint")
     current = with_spec(table.read(), specs).where(clean_condition())
     return current.select("example_id", "dataset", "ingested_at", "target", "features")
 
@@ -252,7 +270,7 @@ def online_sgd_stream(spark: SparkSession, base: str, dataset: str = STREAM_DATA
         arrivals = spark.createDataFrame(new, schema)
         table.merge(arrivals, lambda s, a: a if s is None else s.unionByName(a), epoch)
 
-    _run(table_stream(spark, source or base, "examples", max_files).writeStream.foreachBatch(merge), f"{out}/_checkpoint")
+    _run(table_stream(spark, source or base, "examples", max_files).writeStream.foreachBatch(once_per_batch(merge)), f"{out}/_checkpoint")
     return table.read()
 
 
@@ -301,6 +319,6 @@ def streaming_kmeans(spark: SparkSession, base: str, segment: str = DEFAULT_SEGM
         arrivals = spark.createDataFrame(new, schema)
         table.merge(arrivals, lambda s, a: a if s is None else s.unionByName(a), epoch)
 
-    _run(table_stream(spark, source or base, "feature_points", max_files).writeStream.foreachBatch(merge),
+    _run(table_stream(spark, source or base, "feature_points", max_files).writeStream.foreachBatch(once_per_batch(merge)),
          f"{out}/_checkpoint")
     return table.read()
