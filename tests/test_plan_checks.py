@@ -39,3 +39,12 @@ def test_gap_free_indexes_use_offsets_not_a_global_row_number(spark, base):
     for df in (examples.sort_examples_by_target(spark, base), batches.holdout_split(spark, base),
                batches.pack_blocks(spark, base)):
         assert "row_number" not in plan_text(df)
+
+
+def test_hot_keys_are_combined_map_side(spark, base):
+    from sparkfit.operators.cleaning import latest_versions
+
+    ex = spark.read.parquet(f"{base}/examples.parquet")
+    text = plan_text(latest_versions(ex))
+    assert "partial_max" in text
+    assert text.index("partial_max") > text.index("Exchange hashpartitioning(example_id")
