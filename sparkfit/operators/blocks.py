@@ -42,11 +42,9 @@ def pack_blocks(df: DataFrame, key: str, block_size, by: Sequence[str] = ()) ->
     g = F.col(block_size) if isinstance(block_size, str) else F.lit(int(block_size))
     if not isinstance(block_size, str) and int(block_size) < 1:
         raise ValueError(f"block size must be >= 1, got {block_size}")
-    indexed = zip_with_index(src.withColumn("_g", g), [key], "idx", by=keys)
-    sizes = indexed.groupBy(*keys).agg((F.max("idx") + 1).alias("n_rows"), F.max("_g").alias("_gmax"))
-    sizes = sizes.withColumn("n_blocks", block_count(F.col("n_rows"), F.col("_gmax"))).drop("_gmax")
+    indexed = zip_with_index(src.withColumn("_g", g), [key], "idx", by=keys, size_col="n_rows")
     out = (
-        indexed.join(sizes, keys)
+        indexed.withColumn("n_blocks", block_count(F.col("n_rows"), F.col("_g")))
         .withColumn("block_id", (F.col("idx") % F.col("n_blocks")).cast("long"))
         .withColumn("pos", F.floor(F.col("idx") / F.col("n_blocks")).cast("long"))
         .drop("_g")

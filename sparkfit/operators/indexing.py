@@ -46,11 +46,14 @@ def zip_with_index(
     index_col: str = "idx",
     by: Sequence[str] = (),
     num_partitions: int | None = None,
+    size_col: str | None = None,
 ) -> DataFrame:
     """Add ``index_col``: the 0-based, gap-free position of each row in ``order``.
 
     ``order`` holds column names or sort expressions (``F.col('x').desc()``).
-    With ``by`` the numbering restarts at 0 in every group. The result is
+    With ``by`` the numbering restarts at 0 in every group. With ``size_col``
+    every row also gets its group's row count, taken from the small table of
+    per-partition counts rather than another pass over the rows. The result is
     backed by a checkpoint, so it is stable across actions.
     """
     by = list(by)
@@ -65,19 +68,17 @@ def zip_with_index(
     )
     counts = tagged.groupBy("_part", *by).agg(F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*by)
     offsets = counts.select(
         F.col("_part").alias("_o_part"), *[F.col(c).alias(f"_o_{c}") for c in by], "_first",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_n").over(whole).alias("_total"),
     )
     cond = [F.col("_part") == F.col("_o_part")] + [F.col(c).eqNullSafe(F.col(f"_o_{c}")) for c in by]
     joined = tagged.join(offsets, cond, "inner")
     idx = (F.col("_local") - F.col("_first") + F.col("_offset")).alias(index_col)
-    return joined.select(*df.columns, idx)
-
-
-def group_sizes(indexed: DataFrame, by: Sequence[str], index_col: str = "idx", size_col: str = "n") -> DataFrame:
-    """Rows per group of an indexed frame: one row per group."""
-    return indexed.groupBy(*by).agg((F.max(index_col) + 1).alias(size_col))
+    extra = [F.col("_total").alias(size_col)] if size_col else []
+    return joined.select(*df.columns, idx, *extra)
 
 
 def top_k_per_group(
@@ -92,7 +93,7 @@ def top_k_per_group(
     """The first ``k`` rows of each group in ``order`` with ``rank_col`` 1..k.
 
     A hot group is split ``salt_buckets`` ways by a hash of ``salt_key`` (or of
-    the order columns): each salt keeps its own first ``k`` rows, and only those
+    the whole row): each salt keeps its own first ``k`` rows, and only those
     ``k * salt_buckets`` candidates per group meet in the final ranking.
     ``order`` must be a total order (end it with a unique key) for stable ranks.
     """

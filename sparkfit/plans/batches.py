@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from sparkfit.functions.rng import STREAM_SPLIT, hash52
 from sparkfit.operators import minibatch as mb
 from sparkfit.operators.blocks import block_count, pack_blocks as pack
-from sparkfit.operators.indexing import group_sizes, zip_with_index
+from sparkfit.operators.indexing import zip_with_index
 from sparkfit.operators.sampling import (
     exact_sample, sample_fraction, sample_n, sample_with_replacement as draw_with_replacement, stratified_sample,
 )
@@ -144,10 +144,9 @@ def holdout_split(spark: SparkSession, base: str, fraction: float = 0.2, seed: i
         raise ValueError("fraction must be in [0, 1]")
     out = out or output_dir(spark, "holdout")
     rows = clean(spark, base).select("example_id", "dataset", hash52(seed, STREAM_SPLIT, F.col("example_id")).alias("_h"))
-    ranked = zip_with_index(rows, ["_h", "example_id"], "_rank", by=["dataset"])
-    sizes = group_sizes(ranked, ["dataset"], "_rank", "_n")
+    ranked = zip_with_index(rows, ["_h", "example_id"], "_rank", by=["dataset"], size_col="_n")
     quota = F.floor(F.lit(float(fraction)) * F.col("_n") + F.lit(0.5))
-    split = ranked.join(sizes, "dataset").select(
+    split = ranked.select(
         "example_id", "dataset", F.when(F.col("_rank") < quota, "test").otherwise("train").alias("side")
     )
     split.write.partitionBy("side").parquet(f"{out}/split")
