@@ -1,18 +1,38 @@
-"""Corpus jobs: each takes ``(spark, folder of tables)`` and returns its full result."""
+"""Corpus jobs: each takes ``(spark, folder of tables)`` and returns its full result.
+
+The jobs that tokenize read the tokenizer files in the folder ``tokenizers``, by
+default the one that the environment variable ``TOKENIZER_DIR`` names.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfit.llm.decontamination import find_benchmark_hits
-from sparkfit.session import read_table
+from sparkfit.llm.line_dedup import add_repeated_lines, kept_text, split_lines
+from sparkfit.llm.packing import cut_documents, pack_sequences
+from sparkfit.llm.quality_rules import fails_fixed_rules, judge_quality
+from sparkfit.llm.secrets import add_secret_spans
+from sparkfit.llm.token_counts import add_token_counts
+from sparkfit.llm.token_files import read_token_files, write_token_files
+from sparkfit.session import checkpoint_root, read_table
+
+
+def _texts(spark: SparkSession, tables: str, *more: str) -> DataFrame:
+    return read_table(spark, tables, "documents").select("doc_id", "text", *more)
+
+
+def _tokenizer(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of each document belong to benchmark passages, and of how many items."""
-    documents = read_table(spark, tables, "documents").select("doc_id", "text")
-    found = find_benchmark_hits(documents, read_table(spark, tables, "benchmark"), "hits")
+    found = find_benchmark_hits(_texts(spark, tables), read_table(spark, tables, "benchmark"), "hits")
     n_hit = F.aggregate("hits.spans", F.lit(0).cast("bigint"), lambda n, s: n + s["last"] - s["first"] + 1)
     return found.select(
         "doc_id",
@@ -22,3 +42,61 @@ def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(F.array_join(F.array_sort("hits.items"), ","), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
     )
+
+
+def token_files(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """Store all documents as token ids and report, from the files, where each one stands."""
+    path = f"{checkpoint_root(spark).rstrip('/')}/token-files-{uuid.uuid4().hex}"
+    write_token_files(_texts(spark, tables), path, _tokenizer("word_bpe_49k.json", tokenizers), end_id=2)
+    stored = read_token_files(spark, path)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """How many lines of each document repeat one of an earlier document, and a digest of what stays."""
+    found = add_repeated_lines(_texts(spark, tables), "dropped")
+    return found.select(
+        "doc_id",
+        F.size(split_lines(F.col("text"))).cast("bigint").alias("n_lines"),
+        F.size("dropped").cast("bigint").alias("n_dropped"),
+        F.sha2(kept_text(F.col("text"), F.col("dropped")), 256).alias("kept_sha256"),
+    )
+
+
+def packed_sequences(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each piece of each document stands among training sequences of 2048 tokens."""
+    pieces = cut_documents(_texts(spark, tables), _tokenizer("byte_bpe_50k.json", tokenizers), end_id=0)
+    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return pack_sequences(digests)
+
+
+def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """The measures of each document, and whether the fixed and the adaptive rules keep it."""
+    judged = judge_quality(_texts(spark, tables, "lang", "source"), "measures", "kept")
+    return judged.select("doc_id", "measures.*", fails_fixed_rules(F.col("measures")).alias("base_failed"), "kept")
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """The credentials in each document by kind, with their places."""
+    found = add_secret_spans(_texts(spark, tables), "found")
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("bigint")
+    plain = F.filter("found", lambda s: s["kind"] != "checked")
+    return found.select(
+        "doc_id",
+        count("assign").alias("n_assign"),
+        count("access").alias("n_access"),
+        count("hex").alias("n_hex"),
+        F.sha2(_listed(plain), 256).alias("base_sha256"),
+        _listed(F.col("found")).alias("spans"),
+    )
+
+
+def token_counts(spark: SparkSession, tables: str, tokenizers: str | None = None, limit: int = 1024) -> DataFrame:
+    """Size of each document in bytes and tokens, and whether it has more than ``limit`` tokens."""
+    counted = add_token_counts(_texts(spark, tables), _tokenizer("byte_bpe_50k.json", tokenizers), "n_tokens")
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))

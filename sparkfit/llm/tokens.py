@@ -19,7 +19,7 @@ SPLIT = re.compile(r"(?<=\S) ")
 START = "\ud800"
 
 SLICE_CHARS = 1 << 20
-CACHED_PARTS = 1_000_000
+CACHED_PARTS = 600_000
 
 
 def split_parts(text: str, size: int = SLICE_CHARS) -> Iterator[list[str]]:
@@ -49,12 +49,14 @@ class PartCache:
 
     def values(self, text: str) -> Iterator[list]:
         for parts in split_parts(text):
-            new = [p for p in dict.fromkeys(parts) if p not in self.known]
-            if new:
-                if len(self.known) + len(new) > self.limit:
-                    self.known, new = {}, list(dict.fromkeys(parts))
+            values = list(map(self.known.get, parts))
+            if None in values:
+                if len(self.known) + len(parts) > self.limit:
+                    self.known, values = {}, [None] * len(parts)
+                new = list(dict.fromkeys(p for p, v in zip(parts, values) if v is None))
                 self.known.update(zip(new, self.compute([part_text(p) for p in new])))
-            yield list(map(self.known.__getitem__, parts))
+                values = list(map(self.known.__getitem__, parts))
+            yield values
 
 
 @functools.cache
