@@ -14,13 +14,19 @@ from pyspark.sql import functions as F
 
 from sparkfit.llm.decontamination import find_benchmark_hits
 from sparkfit.llm.line_dedup import add_repeated_lines, kept_text, split_lines
+from sparkfit.llm.near_duplicates import add_duplicate_groups
 from sparkfit.llm.packing import cut_documents, pack_sequences
+from sparkfit.llm.quality_classifier import add_grades, train_grader
 from sparkfit.llm.quality_rules import fails_fixed_rules, judge_quality
 from sparkfit.llm.secrets import add_secret_spans
 from sparkfit.llm.token_counts import add_token_counts
 from sparkfit.llm.token_files import read_token_files, write_token_files
+from sparkfit.llm.url_filter import judge_urls
 from sparkfit.session import checkpoint_root, read_table
 
+# Beginnings of URLs whose pages are wanted (False) or blocked (True).
+URL_RULES = {"org/": False, "example.org/es/": True, "example.org/en/1": True, "com/fr/": False, "com/de/": True}
+
 
 def _texts(spark: SparkSession, tables: str, *more: str) -> DataFrame:
     return read_table(spark, tables, "documents").select("doc_id", "text", *more)
@@ -52,6 +58,25 @@ def token_files(spark: SparkSession, tables: str, tokenizers: str | None = None)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Host and path of each page's URL, the rule that decides it, and whether it is allowed or blocked."""
+    return judge_urls(read_table(spark, tables, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def quality_grades(spark: SparkSession, tables: str) -> DataFrame:
+    """Expected grade of each document: 0 toxic, 1 of low quality, 2 good; those that are probably good stay."""
+    documents = _texts(spark, tables)
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality").isNotNull(), F.col("quality") + 1)
+    ratings = read_table(spark, tables, "labels").select("doc_id", grade.alias("grade"))
+    graded = add_grades(documents, train_grader(documents, ratings, n_grades=3), wanted=2)
+    return graded.select(
+        "doc_id",
+        F.col("grades.expected").alias("expected_grade"),
+        F.col("grades.tail").alias("good_probability"),
+        (F.col("grades.tail") >= 0.5).alias("kept"),
+    )
+
+
 def repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
     """How many lines of each document repeat one of an earlier document, and a digest of what stays."""
     found = add_repeated_lines(_texts(spark, tables), "dropped")
@@ -95,6 +120,12 @@ def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of similar documents that each document belongs to; the smallest id of a group stays."""
+    groups = add_duplicate_groups(_texts(spark, tables))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
 def token_counts(spark: SparkSession, tables: str, tokenizers: str | None = None, limit: int = 1024) -> DataFrame:
     """Size of each document in bytes and tokens, and whether it has more than ``limit`` tokens."""
     counted = add_token_counts(_texts(spark, tables), _tokenizer("byte_bpe_50k.json", tokenizers), "n_tokens")

@@ -9,21 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkfit.llm.frames import free_name
+from sparkfit.llm.frames import free_name, lower_ascii
 
 MIN_CHARS = 10
 MIN_DOCUMENTS = 2
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def line_key(line: Column) -> Column:
     """``line`` without white space at its ends and with A-Z in lower case."""
-    key = F.btrim(line, F.lit(WHITE_SPACE))
-    # lower() also changes other letters, so it serves only for lines without them.
-    ascii_only = F.octet_length(key) == F.char_length(key)
-    return F.when(ascii_only, F.lower(key)).otherwise(F.translate(key, UPPER, UPPER.lower()))
+    return lower_ascii(F.btrim(line, F.lit(WHITE_SPACE)))
 
 
 def split_lines(text: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from sparkfit.llm.frames import free_name
+from sparkfit.llm.frames import free_name, stored
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -24,7 +24,7 @@ MIN_GROUP = 200
 # A threshold lies this many times the range from the median to the upper quartile above that quartile,
 # and at least at the measure's floor, below which a text is never an outlier.
 SPREADS = 6.0
-FLOORS = {"symbols_per_char": 0.05, "chars_per_word": 25.0, "repeated_lines_per_word": 0.05}
+FLOORS = {"symbols_per_char": 0.05, "chars_per_word": 10.0, "repeated_lines_per_word": 0.05}
 
 MEASURES = "struct<n_words: bigint, word_chars: bigint, n_symbols: bigint, n_dup_lines: bigint, n_repeat_words: bigint>"
 MEASURES_ARROW = pa.struct(
@@ -80,9 +80,9 @@ def _rates(measures: Column) -> dict[str, Column]:
     """The measures that have adaptive thresholds, as rates that do not depend on a text's length."""
     words, chars = measures["n_words"].cast("double"), measures["word_chars"].cast("double")
     return {
-        "symbols_per_char": measures["n_symbols"] / chars,
-        "chars_per_word": chars / words,
-        "repeated_lines_per_word": measures["n_dup_lines"] / words,
+        "symbols_per_char": F.try_divide(measures["n_symbols"], chars),
+        "chars_per_word": F.try_divide(chars, words),
+        "repeated_lines_per_word": F.try_divide(measures["n_dup_lines"], words),
     }
 
 
@@ -105,6 +105,7 @@ def group_thresholds(measured: DataFrame, measures: str, lang: str = "lang", sou
     sketches = passing.groupBy(F.col(lang).alias("lang"), F.col(source).alias("source")).agg(
         F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(rate).alias(name) for name, rate in rates.items()]
     )
+    sketches = stored(sketches, "quality-sketches")
     merged = [F.kll_merge_agg_double(name).alias(name) for name in rates]
     by_lang = sketches.groupBy("lang").agg(F.sum("n").alias("n"), *merged)
     overall = by_lang.agg(F.sum("n").alias("n"), *merged)
@@ -141,7 +142,7 @@ def judge_quality(
     thresholds and once for the verdicts, which takes less than storing them.
     """
     measured = add_measures(documents, measures, text)
-    limits = group_thresholds(measured, measures, lang, source)
+    limits = stored(group_thresholds(measured, measures, lang, source), "quality-thresholds")
     names = {c: free_name(documents, c) for c in limits.columns}
     limits = limits.select(*[F.col(c).alias(n) for c, n in names.items()])
     same = F.col(lang).eqNullSafe(F.col(names["lang"])) & F.col(source).eqNullSafe(F.col(names["source"]))

@@ -41,21 +41,52 @@ def part_text(part: str) -> str:
     return part[1:] if part.startswith(START) else " " + part
 
 
+def _split_end(part: str) -> tuple[str, str]:
+    """``part`` without a comma or full stop after its last letter, and that character as a part of its own."""
+    if part[-1:] in (",", ".") and part[-2:-1].isalpha():
+        return part[:-1], START + part[-1]
+    return part, ""
+
+
 class PartCache:
-    """Values of text parts; ``compute`` gets all new parts of a slice at once."""
+    """Values of text parts; ``compute`` gets the characters of all new parts of a slice at once.
+
+    The value of joined parts must be the sum of theirs. Once ``limit`` parts are known,
+    further ones are computed each time they occur. Frequent parts are known by then,
+    unless the texts change: when a quarter of the parts are new, learning starts again.
+    """
 
     def __init__(self, compute: Callable[[list[str]], list], limit: int = CACHED_PARTS):
         self.compute, self.limit, self.known = compute, limit, {}
+        self.asked = self.missed = 0
+
+    def _compute(self, parts: set[str]) -> dict:
+        split = {p: _split_end(p) for p in parts}
+        new = list({s for ends in split.values() for s in ends if s}.difference(self.known))
+        found = dict(zip(new, self.compute([part_text(p) for p in new])))
+        value = lambda part: found[part] if part in found else self.known[part]
+        found.update([(p, value(start) + value(end)) for p, (start, end) in split.items() if end])
+        return {p: value(p) for p in parts} if len(self.known) >= self.limit else self._keep(found)
+
+    def _keep(self, found: dict) -> dict:
+        self.known.update(found)
+        self.asked = self.missed = 0
+        return self.known
 
     def values(self, text: str) -> Iterator[list]:
         for parts in split_parts(text):
             values = list(map(self.known.get, parts))
-            if None in values:
-                if len(self.known) + len(parts) > self.limit:
-                    self.known, values = {}, [None] * len(parts)
-                new = list(dict.fromkeys(p for p, v in zip(parts, values) if v is None))
-                self.known.update(zip(new, self.compute([part_text(p) for p in new])))
-                values = list(map(self.known.__getitem__, parts))
+            places, at = [], -1
+            for _ in range(values.count(None)):
+                places.append(at := values.index(None, at + 1))
+            if places:
+                found = self._compute({parts[i] for i in places})
+                for i in places:
+                    values[i] = found[parts[i]]
+            self.asked += len(parts)
+            self.missed += len(places)
+            if self.asked > self.limit and 4 * self.missed > self.asked:
+                self.known = {}
             yield values
 
 
