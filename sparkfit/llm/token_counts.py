@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import LongType
 
-from sparkfit.llm.tokens import PartCache, load_tokenizer
+from sparkfit.llm.tokens import PartCache, latin_pre_token, load_tokenizer, pre_tokens
 
 
 def whole_tokens(path: str) -> frozenset[str]:
@@ -26,13 +26,13 @@ def part_counter(path: str, whole: frozenset[str]) -> PartCache:
     """Token counts of text parts; parts with a special token's string are left to the tokenizer."""
     tokenizer = load_tokenizer(path)
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    pre_token = latin_pre_token(tokenizer)
 
     def count(part: str) -> int:
         if any(s in part for s in special):
             return len(tokenizer.encode(part, add_special_tokens=False).ids)
-        if tokenizer.normalizer:
-            part = tokenizer.normalizer.normalize_str(part)
-        words = [w for w, _ in tokenizer.pre_tokenizer.pre_tokenize_str(part)]
+        word = pre_token(part)
+        words = pre_tokens(tokenizer, part) if word is None else [word]
         return sum(1 if w in whole else len(tokenizer.model.tokenize(w)) for w in words)
 
     return PartCache(lambda parts: list(map(count, parts)))

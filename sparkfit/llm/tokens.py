@@ -18,6 +18,12 @@ SPLIT = re.compile(r"(?<=\S) ")
 # Marks the first part of a text, which has no space before it. It cannot occur in valid text.
 START = "\ud800"
 
+# The last letter of the Latin blocks whose letters and cases have been stable in Unicode.
+LAST_LATIN = "\u017f"
+
+# Characters that byte-level tokenizers use for bytes which are no printable Latin-1 characters.
+BYTE_LETTERS = {byte: byte + 162 for byte in range(127, 161)} | {173: 323}
+
 SLICE_CHARS = 1 << 20
 CACHED_PARTS = 600_000
 
@@ -102,12 +108,42 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
+def pre_tokens(tokenizer, text: str) -> list[str]:
+    """The strings that the tokenizer's merges get for ``text``."""
+    if tokenizer.normalizer:
+        text = tokenizer.normalizer.normalize_str(text)
+    return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+
+def latin_pre_token(tokenizer) -> Callable[[str], str | None]:
+    """A quick way to the pre-token of a space and a Latin word; it gives None for any other text.
+
+    Such a word is always one pre-token of a byte-level tokenizer. Whether that keeps
+    the space and capitals is tried out once.
+    """
+    lead = pre_tokens(tokenizer, " a")[0][:-1]
+    lower = pre_tokens(tokenizer, " A")[0].endswith("a")
+
+    def pre_token(text: str) -> str | None:
+        word = text[1:].lower() if lower else text[1:]
+        if text[0] != " " or not word.isalpha() or max(word) > LAST_LATIN:
+            return None
+        return lead + (word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS))
+
+    return pre_token
+
+
 @functools.cache
 def id_cache(path: str) -> PartCache:
     tokenizer = load_tokenizer(path)
+    pre_token, merge = latin_pre_token(tokenizer), tokenizer.model.tokenize
 
     def encode(parts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        words = list(map(pre_token, parts))
+        others = [p for p, w in zip(parts, words) if w is None]
+        encoded = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        ids = (next(encoded).ids if w is None else [t.id for t in merge(w)] for w in words)
+        return [array("I", i).tobytes() for i in ids]
 
     return PartCache(encode)
 

@@ -12,7 +12,7 @@ from sparkfit.llm.bin_completion import best_fit, bins_in, complete_bins, least_
 from sparkfit.llm.packing import cut_documents, pack_sequences
 from sparkfit.llm.token_counts import add_token_counts
 from sparkfit.llm.token_files import pack_ids, read_token_files, unpack_ids, write_token_files
-from sparkfit.llm.tokens import encode_text, load_tokenizer, split_parts
+from sparkfit.llm.tokens import PartCache, encode_text, load_tokenizer, split_parts
 
 TEXTS = [
     None, "", " ", "  a", "a  b", "a\n  b", "a \n\n b ", "a   ", "x<|endoftext|> y  <|endoftext|>", "a\x1cb \x1c c",
@@ -40,6 +40,18 @@ def test_ids_equal_the_library(tokenizer):
         assert np.frombuffer(encode_text(tokenizer, text), "<u4").tolist() == ids_of(tokenizer, text)
 
 
+def test_latin_letters_equal_the_library(tokenizer):
+    letters = [chr(c) for c in range(0x41, 0x250) if chr(c).isalpha()]
+    text = " ".join(["x", *letters, *(f"a{c}b{c}" for c in letters)])
+    assert np.frombuffer(encode_text(tokenizer, text), "<u4").tolist() == ids_of(tokenizer, text)
+
+
+def test_full_cache_changes_nothing():
+    cache = PartCache(lambda parts: [[p] for p in parts], limit=3)
+    texts = ["a b, c d. a b,", "e f g h", "a, b c d", "a b c d"] * 3
+    assert ["".join(sum(sum(map(list, cache.values(t)), []), [])) for t in texts] == texts
+
+
 def test_slices_cover_the_text():
     text = TEXTS[-1]
     slices = list(split_parts(text, 100))
