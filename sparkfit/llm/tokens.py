@@ -126,7 +126,7 @@ def latin_pre_token(tokenizer) -> Callable[[str], str | None]:
 
     def pre_token(text: str) -> str | None:
         word = text[1:].lower() if lower else text[1:]
-        if text[0] != " " or not word.isalpha() or max(word) > LAST_LATIN:
+        if not text.startswith(" ") or not word.isalpha() or max(word) > LAST_LATIN:
             return None
         return lead + (word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS))
 
