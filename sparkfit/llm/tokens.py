@@ -12,6 +12,7 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 SPLIT = re.compile(r"(?<=\S) ")
 
@@ -47,11 +48,11 @@ def part_text(part: str) -> str:
     return part[1:] if part.startswith(START) else " " + part
 
 
-def _split_end(part: str) -> tuple[str, str]:
+def _split_end(part: str) -> tuple[str, ...]:
     """``part`` without a comma or full stop after its last letter, and that character as a part of its own."""
     if part[-1:] in (",", ".") and part[-2:-1].isalpha():
         return part[:-1], START + part[-1]
-    return part, ""
+    return (part,)
 
 
 class PartCache:
@@ -68,10 +69,10 @@ class PartCache:
 
     def _compute(self, parts: set[str]) -> dict:
         split = {p: _split_end(p) for p in parts}
-        new = list({s for ends in split.values() for s in ends if s}.difference(self.known))
+        new = list(set(chain(*split.values())).difference(self.known))
         found = dict(zip(new, self.compute([part_text(p) for p in new])))
         value = lambda part: found[part] if part in found else self.known[part]
-        found.update([(p, value(start) + value(end)) for p, (start, end) in split.items() if end])
+        found.update([(p, value(ends[0]) + value(ends[1])) for p, ends in split.items() if len(ends) > 1])
         return {p: value(p) for p in parts} if len(self.known) >= self.limit else self._keep(found)
 
     def _keep(self, found: dict) -> dict:
