@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A finite decimal number: sign, digits and point, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Characters trimmed around fields.
 TRIM_SPACE_TAB = "[ \\t]"          # spaces and tabs only
@@ -24,7 +24,7 @@ ALL_TRAILING_COMMAS = "all"        # remove every trailing comma
 
 
 def _trim(field: Column, chars: str) -> Column:
-    return F.regexp_replace(field, f"^{chars}+|{chars}+$", "")
+    return F.regexp_replace(field, f"^{chars}+|{chars}+\\z", "")
 
 
 def split_fields(
@@ -37,8 +37,8 @@ def split_fields(
     """The trimmed text fields of a line, as ``array<string>``."""
     s = F.col(line) if isinstance(line, str) else line
     if strip_cr:
-        s = F.regexp_replace(s, "\\r$", "")
-    s = F.regexp_replace(s, ",$" if trailing == ONE_TRAILING_COMMA else ",+$", "")
+        s = F.regexp_replace(s, "\\r\\z", "")
+    s = F.regexp_replace(s, ",\\z" if trailing == ONE_TRAILING_COMMA else ",+\\z", "")
     return F.transform(F.split(s, ",", -1), lambda f: _trim(f, trim))
 
 

@@ -74,9 +74,10 @@ class Stats:
         self.xx = xx
 
     def sse(self, w: np.ndarray) -> float:
-        """``sum(e^2)`` at ``w``; clipped at 0 against rounding (infinite for diverged weights)."""
+        """``sum(e^2)`` at ``w``: infinite if it is too large for a double, and 0 if rounding makes it negative."""
         with np.errstate(over="ignore", invalid="ignore"):
-            return max(0.0, float(w @ self.xx @ w - 2.0 * w @ self.xy + self.yy))
+            total = float(w @ self.xx @ w - 2.0 * w @ self.xy + self.yy)
+        return max(0.0, total) if np.isfinite(total) else float("inf")
 
     def cost(self, w: np.ndarray) -> float:
         return self.sse(w) / (2.0 * self.n)

@@ -65,9 +65,11 @@ def _mode(plan: DataFrame) -> bool:
     return bool(mb.with_plan_columns(plan).first()["whole_blocks"])
 
 
-def _one_batch(spark: SparkSession, base: str, dataset: str, block_size: int, fraction: float, seed: int,
+def _one_batch(spark: SparkSession, base: str, dataset: str, block_size: int, fraction: float | None, seed: int,
                whole_blocks: bool) -> DataFrame:
     blk = blocked(spark, base, dataset, block_size).withColumn("_run", F.lit(0))
+    if fraction is None:
+        fraction = 0.5 / (blk.agg(F.max("n_blocks")).first()[0] or 1)
     # Step 0 with seed s draws exactly as a training step drawing with seed s.
     plan = _plan(spark, blk, fraction, seed, 0, 0)
     if _mode(plan) != whole_blocks:
@@ -83,8 +85,11 @@ def minibatch_whole_blocks(spark: SparkSession, base: str, dataset: str = DEFAUL
 
 
 def minibatch_rows_per_block(spark: SparkSession, base: str, dataset: str = DEFAULT_DATASET, block_size: int = 10,
-                             fraction: float = 0.0005, seed: int = 42) -> DataFrame:
-    """One mini-batch of ``max(1, floor(f*size + 0.5))`` rows from every block: ``(example_id, block_id, pos)``."""
+                             fraction: float | None = None, seed: int = 42) -> DataFrame:
+    """One mini-batch of ``max(1, floor(f*size + 0.5))`` rows from every block: ``(example_id, block_id, pos)``.
+
+    Without a ``fraction`` it is half of one block's share, so that the draw fits any number of blocks.
+    """
     return _one_batch(spark, base, dataset, block_size, fraction, seed, False).select("example_id", "block_id", "pos")
 
 

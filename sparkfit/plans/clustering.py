@@ -20,7 +20,6 @@ from sparkfit.session import bounded_broadcast, output_dir, read_table
 from sparkfit.sources.keyed_table import PartitionedTable
 
 DEFAULT_SEGMENT = "bearing_vibration"
-MAX_CENTRE_ROWS = 100_000
 
 
 # ---------------------------------------------------------------------------
@@ -43,11 +42,8 @@ def centres_by_segment(centres: DataFrame, segment: str | None = None) -> dict:
     """Segment -> {cluster_id: centre}, read from the small given-centres table."""
     if segment is not None:
         centres = centres.where(F.col("segment") == F.lit(segment))
-    rows = centres.limit(MAX_CENTRE_ROWS + 1).collect()
-    if len(rows) > MAX_CENTRE_ROWS:
-        raise ValueError("too many given centres to keep as model state")
     out: dict = {}
-    for r in rows:
+    for r in centres.collect():
         out.setdefault(r["segment"], {})[int(r["cluster_id"])] = [float(v) for v in r["centre"]]
     return out
 
@@ -64,11 +60,12 @@ def current_points(points: DataFrame) -> DataFrame:
 
 
 def segment_points(spark: SparkSession, base: str, segment: str | None, dedupe: bool) -> DataFrame:
+    """Valid rows of ``segment`` (or all); with ``dedupe`` only each point's latest row, whatever its segment was before."""
     fp = read_table(spark, base, "feature_points")
-    if segment is not None:
-        fp = fp.where(F.col("segment") == F.lit(segment))
     if dedupe:
         fp = current_points(fp)
+    if segment is not None:
+        fp = fp.where(F.col("segment") == F.lit(segment))
     return valid_points(fp, start_centres(spark, base))
 
 
@@ -243,6 +240,28 @@ def _final_centres_frame(spark: SparkSession, key: str, key_type: T.DataType, re
     return spark.createDataFrame(rows, schema)
 
 
+def flag_outlying_points(spark: SparkSession, base: str, rounds: int = 5, deviations: float = 3.0) -> DataFrame:
+    """Measurements that lie unusually far from their cluster's centre, for inspection.
+
+    Every segment's distinct measurements are clustered from its given centres. A
+    measurement is listed if its distance exceeds the cluster's mean distance by
+    more than ``deviations`` population deviations; ``score`` says by how many.
+    """
+    centres = start_centres(spark, base)
+    measured = read_table(spark, base, "feature_points").select("point_id", "observed_at", "source", "segment", "features")
+    points = valid_points(measured.distinct(), centres)
+    results = kmeans.fit(points, ["segment"], centres_by_segment(centres), rounds)
+    labelled = kmeans.final_labels(points, ["segment"], results)
+    usual = labelled.groupBy("segment", "cluster_id").agg(
+        F.avg("distance").alias("mean"), F.stddev_pop("distance").alias("deviation"), F.min("distance").alias("least"),
+        F.max("distance").alias("most"))
+    far = F.col("distance") > F.col("mean") + deviations * F.col("deviation")
+    # Rounding can give equal distances a tiny deviation.
+    listed = labelled.join(bounded_broadcast(usual.where("least < most")), ["segment", "cluster_id"]).where(far)
+    return listed.select("point_id", "observed_at", "source", "segment", F.col("cluster_id").cast("int"), "distance",
+                         ((F.col("distance") - F.col("mean")) / F.col("deviation")).alias("score"))
+
+
 def cluster_point_table(spark: SparkSession, base: str, segment: str = DEFAULT_SEGMENT, rounds: int = 5,
                         out: str | None = None) -> DataFrame:
     """Cluster a segment's current points from its given centres and write them labelled.
@@ -251,7 +270,7 @@ def cluster_point_table(spark: SparkSession, base: str, segment: str = DEFAULT_S
     under ``out`` (a fresh folder by default); returns ``(point_id, cluster_id, distance)``.
     """
     out = out or output_dir(spark, "cluster_point_table")
-    all_current = current_points(read_table(spark, base, "feature_points").where(F.col("segment") == F.lit(segment)))
+    all_current = current_points(read_table(spark, base, "feature_points")).where(F.col("segment") == F.lit(segment))
     pts, results = _given_runs(spark, base, segment, True, rounds)
     labelled = kmeans.final_labels(pts, ["segment"], results).select("point_id", "cluster_id", "distance")
     labelled.write.parquet(f"{out}/labelled")

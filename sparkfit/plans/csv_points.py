@@ -9,10 +9,9 @@ from pyspark.sql import types as T
 from sparkfit.operators import kmeans
 from sparkfit.plans.clustering import centres_by_segment, start_centres
 from sparkfit.session import output_dir, read_table
-from sparkfit.sources.numeric_csv import LENIENT, WHITESPACE, latest_loads, parsed, strict_vectors, with_file_mode_width
+from sparkfit.sources.numeric_csv import LENIENT, STRICT, WHITESPACE, latest_loads, parsed, strict_vectors, with_file_mode_width
 
 CSV_SEGMENT = "cell_voltage"
-CLEAN_SEGMENT = "orbit_fix"
 
 
 def current_lines(spark: SparkSession, base: str, prefix: str | None = None) -> DataFrame:
@@ -39,18 +38,20 @@ def parse_point_lines(spark: SparkSession, base: str, out: str | None = None) ->
     return stored.select("file_name", "line_no", "ok", "features")
 
 
-def scan_numeric_csv_strict(spark: SparkSession, base: str, file_name: str | None = None,
-                            segment: str = CLEAN_SEGMENT) -> DataFrame:
+def scan_numeric_csv_strict(spark: SparkSession, base: str, file_name: str | None = None) -> DataFrame:
     """One file read strictly, failing with its name and first bad line number: ``(line_no, features)``.
 
-    Without ``file_name`` the first file of ``segment`` (by name) is read.
+    Without ``file_name`` the first file (by name) without a bad line is read, or the first of all if each has one.
     """
     lines = current_lines(spark, base)
     if file_name is None:
-        row = lines.where(F.col("file_name").startswith(f"points/{segment}/")).agg(F.min("file_name")).first()
-        if row is None or row[0] is None:
-            raise ValueError(f"no point files for segment {segment!r}")
-        file_name = row[0]
+        width = F.size("values")
+        files = parsed(lines, STRICT).groupBy("file_name").agg(
+            (~F.every("ok") | (F.min(width) != F.max(width))).alias("bad"))
+        row = files.orderBy("bad", "file_name").first()
+        if row is None:
+            raise ValueError("there are no point files")
+        file_name = row["file_name"]
     return strict_vectors(lines.where(F.col("file_name") == F.lit(file_name)), file_name)
 
 
@@ -69,18 +70,19 @@ def label_csv_points(spark: SparkSession, base: str, segment: str = CSV_SEGMENT)
     return labelled.select("file_name", "line_no", "cluster_id", "distance")
 
 
-def cluster_csv_files(spark: SparkSession, base: str, prefix: str = f"points/{CLEAN_SEGMENT}/", k: int = 2,
+def cluster_csv_files(spark: SparkSession, base: str, prefix: str = f"points/{CSV_SEGMENT}/", k: int = 2,
                       rounds: int = 5, seed: int = 42, out: str | None = None) -> DataFrame:
     """k-means over the parsed lines of the files whose name starts with ``prefix``.
 
-    Unparseable lines are written to a quarantine table with file name and
-    line number; parsed lines of mixed widths fail the job. Starting centres
+    Lines that do not parse or are not as wide as most of their file are written to
+    a quarantine table with file name and line number; files of different widths
+    fail the job. Starting centres
     are ``k`` distinct parsed points chosen by ``seed``. Returns the centres
     after every round, ``(iteration, cluster_id, feature, value, size)``, and
     writes the final centres.
     """
     out = out or output_dir(spark, "csv_clusters")
-    p = parsed(current_lines(spark, base, prefix), WHITESPACE)
+    p = with_file_mode_width(parsed(current_lines(spark, base, prefix), WHITESPACE))
     p.where(~F.col("ok")).select("file_name", "line_no", "line").write.parquet(f"{out}/quarantine")
     good = p.where("ok").select(
         F.lit(0).alias("_run"), F.concat_ws("#", "file_name", F.col("line_no").cast("string")).alias("point_key"),
@@ -90,7 +92,7 @@ def cluster_csv_files(spark: SparkSession, base: str, prefix: str = f"points/{CL
     if widths["lo"] is None:
         raise ValueError(f"no parsed lines under {prefix!r}")
     if widths["lo"] != widths["hi"]:
-        raise ValueError(f"parsed lines under {prefix!r} have mixed widths {widths['lo']} and {widths['hi']}")
+        raise ValueError(f"files under {prefix!r} have widths {widths['lo']} and {widths['hi']}")
     pop = good.groupBy("_run", "features").agg(F.min("point_key").alias("point_key"))
     start = kmeans.random_starts(pop, ["_run"], "point_key", k, seed)
     results = kmeans.fit(good, ["_run"], start, rounds)

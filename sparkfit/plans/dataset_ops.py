@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import json
 import math
-import os
+import uuid
 from collections.abc import Sequence
 
 import numpy as np
@@ -12,10 +11,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkfit.operators.dataset import aggregate_rows, map_rows, reduce_rows, take_ordered
+from sparkfit.operators.dataset import aggregate_rows, flat_map, map_rows, reduce_rows, take_ordered
 from sparkfit.operators.indexing import zip_with_index
 from sparkfit.plans.examples import clean
-from sparkfit.session import local_path, output_dir, read_table
+from sparkfit.session import output_dir, read_table
 from sparkfit.sources.synthetic import linear_examples
 
 EXPORT_ORDER = ("dataset", "ingested_at", "example_id", "batch_id")
@@ -45,7 +44,7 @@ def export_sorted_rows(spark: SparkSession, base: str, order: Sequence[str] = EX
     part files, read in name order, yield the rows in order.
     """
     out = out or output_dir(spark, "sorted_export")
-    ex = read_table(spark, base, "examples").select("example_id", "dataset", "ingested_at", "batch_id", "target")
+    ex = read_table(spark, base, "examples")
     keys = [F.col(c).asc_nulls_first() for c in [*order, "target"]]
     indexed = zip_with_index(ex, keys, "pos")
     n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -54,51 +53,25 @@ def export_sorted_rows(spark: SparkSession, base: str, order: Sequence[str] = EX
     return stored.select("pos", "example_id", "dataset", "ingested_at", "batch_id", "target")
 
 
-def _file_sink(folder: str):
-    """A per-partition side effect: write the partition's rows as JSON lines to its own file.
-
-    The file is written under a temporary name and renamed into place only when
-    complete. A retried task finds the finished file and skips it, so every row
-    is delivered exactly once and no file is ever replaced.
-    """
-
-    def deliver(rows) -> None:
-        from pyspark import TaskContext
-
-        ctx = TaskContext.get()
-        part = ctx.partitionId() if ctx is not None else 0
-        final = os.path.join(folder, f"part-{part:05d}.jsonl")
-        if os.path.exists(final):
-            return
-        tmp = f"{final}.{ctx.attemptNumber() if ctx is not None else 0}.tmp"
-        with open(tmp, "w") as fh:
-            for r in rows:
-                fh.write(json.dumps({"example_id": r["example_id"], "dataset": r["dataset"], "target": r["target"]}))
-                fh.write("\n")
-        os.rename(tmp, final)
-
-    return deliver
-
-
 def deliver_rows_to_sink(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Post every clean example to an external store, one idempotent file per partition.
+    """Post every clean example to an external store and return what this delivery posted.
 
-    The store here is a folder of JSON lines on a file system every executor
-    can reach; the delivered rows are read back and returned.
+    The store here is a folder of JSON lines on any file system that Spark writes
+    to. Every delivery has a folder of its own there, so a later one neither skips
+    nor replaces rows, and Spark's commit makes a retried task post its rows once.
     """
-    out = out or output_dir(spark, "sink")
-    folder = local_path(out)
-    os.makedirs(folder, exist_ok=True)
-    clean(spark, base).select("example_id", "dataset", "target").foreachPartition(_file_sink(folder))
-    return spark.read.schema("example_id long, dataset string, target double").json(out)
+    folder = f"{(out or output_dir(spark, 'sink')).rstrip('/')}/delivery-{uuid.uuid4().hex[:12]}"
+    clean(spark, base).select("example_id", "dataset", "target").write.json(folder)
+    return spark.read.schema("example_id long, dataset string, target double").json(folder)
 
 
 def _row_summary(pdf: pd.DataFrame) -> pd.DataFrame:
     """A vectorised per-row function: feature count and Euclidean norm of every delivery."""
-    feats = pdf["features"]
-    width = feats.map(lambda f: -1 if f is None else len(f))
-    norm = feats.map(lambda f: None if f is None else float(np.sqrt(np.nansum(np.square(np.asarray(f, dtype=float))))))
-    return pd.DataFrame({"example_id": pdf["example_id"], "width": width.astype("int32"), "norm": norm})
+    present = pdf["features"].notna()
+    lengths = pdf["features"].str.len()
+    values = pdf.loc[present, "features"].explode().astype(float)
+    norm = np.sqrt((values**2).groupby(level=0).sum()).reindex(pdf.index)
+    return pd.DataFrame({"example_id": pdf["example_id"], "width": lengths.fillna(-1).astype("int32"), "norm": norm})
 
 
 def map_rows_custom(spark: SparkSession, base: str) -> DataFrame:
@@ -107,6 +80,20 @@ def map_rows_custom(spark: SparkSession, base: str) -> DataFrame:
     return map_rows(ex, _row_summary, "example_id long, width int, norm double")
 
 
+def _bad_values(pdf: pd.DataFrame) -> pd.DataFrame:
+    """One row for each feature value that is null, NaN or infinite; none for a row without such values."""
+    values = pdf.explode("features")
+    values["position"] = values.groupby(level=0).cumcount().astype("int32")
+    bad = pdf["features"].notna().reindex(values.index) & ~np.isfinite(values["features"].astype(float))
+    return values[bad][["example_id", "position"]]
+
+
+def flat_map_rows_custom(spark: SparkSession, base: str) -> DataFrame:
+    """Every delivery turned into zero or more rows by a caller-supplied function: ``(example_id, position)``."""
+    ex = read_table(spark, base, "examples").select("example_id", "features")
+    return flat_map(ex, _bad_values, "example_id long, position int")
+
+
 def _larger_target(a, b):
     """Associative, commutative: the row with the larger finite target (ties to the smaller id)."""
     def key(r):

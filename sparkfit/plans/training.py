@@ -54,13 +54,14 @@ def _train_one(spark: SparkSession, base: str, dataset: str, settings: Settings)
     return run
 
 
-def replace_runs(df: DataFrame, path: str) -> PartitionedTable:
+def replace_runs(df: DataFrame, path: str, runs: Sequence[int] = ()) -> PartitionedTable:
     """Store ``df`` in a run-keyed table at ``path``; the runs it holds replace their earlier rows.
 
+    Runs named in ``runs`` are replaced even where ``df`` has no row for them.
     Earlier versions are kept, never deleted: readers see each run's latest.
     """
     table = PartitionedTable(df.sparkSession, path, "run_id")
-    table.merge(df, lambda _state, arrivals: arrivals)
+    table.merge(df, lambda _state, arrivals: arrivals, empty=runs)
     return table
 
 
@@ -157,25 +158,80 @@ def _cost_of(rows: DataFrame, weights: DataFrame, key: Sequence[str], name: str)
     )
 
 
+def _train_every_dataset(rows: DataFrame, steps: int, seed: int) -> DataFrame:
+    """``(dataset, weights)`` after SGD on the mean gradient of every dataset in ``rows``."""
+    widths = rows.groupBy("dataset").agg(F.max("width").alias("width")).collect()
+    runs = [Run(r["dataset"], Settings("sgd", steps, 0.1, 0.9, 0.1, 10, seed, "mean"), int(r["width"]))
+            for r in sorted(widths)]
+    train_runs(pack_blocks(rows, "example_id", 10, by=["dataset"]), runs, "dataset", raise_errors=False)
+    weights = [(r.key, [float(v) for v in r.history[-1].weights]) for r in runs if r.error is None]
+    return rows.sparkSession.createDataFrame(weights, "dataset string, weights array<double>")
+
+
 def fit_quality_check(spark: SparkSession, base: str, steps: int = 199, seed: int = 123) -> DataFrame:
-    """Per dataset: Adagrad's trained cost against the exact least-squares cost on standardised features."""
+    """Per dataset: the cost that SGD reaches against the exact least-squares cost, on standardised features."""
     rows = _standardized_clean(spark, base).persist()
-    widths = {r["dataset"]: int(r["width"]) for r in rows.groupBy("dataset").agg(F.max("width").alias("width")).collect()}
-    blk = pack_blocks(rows, "example_id", 10, by=["dataset"])
-    runs = [Run(ds, Settings("adagrad", steps, 1.0, 0.9, 0.1, 10, seed, "sum", "gradient"), w)
-            for ds, w in sorted(widths.items())]
-    train_runs(blk, runs, "dataset", raise_errors=False)
-    trained = spark.createDataFrame(
-        [(r.key, [float(v) for v in r.history[-1].weights]) for r in runs if r.error is None],
-        "dataset string, weights array<double>",
-    )
+    trained = _train_every_dataset(rows, steps, seed)
     optimal = least_squares(rows, ["dataset"], "width").persist()
     tc = _cost_of(rows, trained, ["dataset"], "trained_cost")
     oc = _cost_of(rows, optimal.select("dataset", "weights"), ["dataset"], "optimal_cost")
     out = optimal.select("dataset", "n").join(oc, "dataset").join(tc, "dataset", "left")
     return out.select(
         "dataset", F.col("n").cast("long"), "trained_cost", "optimal_cost",
-        (F.col("trained_cost") / F.col("optimal_cost")).alias("ratio"),
+        F.try_divide("trained_cost", "optimal_cost").alias("ratio"),
+    )
+
+
+def train_standardized_model(spark: SparkSession, base: str, steps: int = 199, seed: int = 123,
+                             out: str | None = None) -> DataFrame:
+    """Every dataset's linear model, trained on standardised features but stated for raw ones.
+
+    Feature scales from 0.1 to thousands make plain SGD diverge; standardised
+    features do not. The weights ``u`` of ``(x - m) / s`` become ``u / s``, and the
+    intercept takes up the means, so a model scores raw rows. Writes the models
+    under ``out`` and returns ``(dataset, n, weights, cost)``.
+    """
+    out = out or output_dir(spark, "standardized_models")
+    trained = _train_every_dataset(_standardized_clean(spark, base), steps, seed)
+    cl = clean(spark, base)
+    slopes = F.transform(F.slice("weights", 2, F.size("deviations")), lambda u, i: F.when(
+        F.get("deviations", i) == 0, F.lit(0.0)).otherwise(u / F.get("deviations", i)))
+    shift = F.aggregate(F.zip_with("slopes", "means", lambda w, m: w * m), F.lit(0.0), lambda a, b: a + b)
+    models = trained.join(feature_scales(cl), "dataset").withColumn("slopes", slopes).select(
+        "dataset", F.concat(F.array(F.col("weights")[0] - shift), "slopes").alias("weights"))
+    models.write.parquet(f"{out}/models")
+    models = bounded_broadcast(spark.read.parquet(f"{out}/models"))
+    resid = dot(with_intercept("features"), "weights") - F.col("target")
+    costs = cl.join(models, "dataset").groupBy("dataset").agg(
+        F.count(F.lit(1)).alias("n"), (F.sum(resid * resid) / (F.lit(2.0) * F.count(F.lit(1)))).alias("cost"))
+    return costs.join(models, "dataset").select("dataset", "n", "weights", "cost")
+
+
+def training_history_summary(spark: SparkSession, base: str) -> DataFrame:
+    """How soon each run of ``run_histories`` nears its final cost, and how steady it ends.
+
+    The latest written row of an entry counts; entries without a cost are left out.
+    ``steps_to_final`` is the first step within 1% of the final cost, ``tail_spread``
+    the deviation of the last 20 costs; both are null where a cost is not finite.
+    """
+    rows = read_table(spark, base, "run_histories")
+    latest = rows.groupBy("run_id", "entry").agg(
+        F.max(F.struct("written_at", "batch_cost", "dataset", "optimizer")).alias("row")
+    ).select("run_id", "entry", "row.*").where("batch_cost is not null")
+    final = latest.groupBy("run_id").agg(F.max(F.struct("entry", "batch_cost", "dataset", "optimizer")).alias("last"))
+    last_entries = Window.partitionBy("run_id").orderBy(F.desc("entry"))
+    finite = lambda cost: F.abs(cost) < float("inf")  # NaN counts as larger than infinity
+    judged = latest.join(final, "run_id").withColumn("place", F.row_number().over(last_entries))
+    final_cost = F.col("last.batch_cost")
+    near = finite(final_cost) & (F.abs(F.col("batch_cost") - final_cost) <= 0.01 * F.abs(final_cost))
+    tail = F.when(F.col("place") <= 20, F.col("batch_cost"))
+    return judged.groupBy("run_id", "last").agg(
+        F.min(F.when(near, F.greatest(F.col("entry") - 1, F.lit(0)))).cast("int").alias("steps_to_final"),
+        F.every(F.coalesce(finite(tail), F.lit(True))).alias("steady"),
+        F.stddev_pop(F.when(finite(tail), tail)).alias("spread"),
+    ).select(
+        "run_id", "last.dataset", F.lower(F.trim("last.optimizer")).alias("optimizer"), F.col("last.entry").alias("last_entry"),
+        final_cost.alias("final_cost"), "steps_to_final", F.when(F.col("steady"), F.col("spread")).alias("tail_spread"),
     )
 
 
@@ -285,7 +341,7 @@ def run_training_requests(spark: SparkSession, base: str, out: str | None = None
             result.append((rid, "ok", None, w, float(full_cost(run, w))))
             hist += [(rid, *h) for h in history_rows(run.history)]
     hist_schema = T.StructType([T.StructField("run_id", T.LongType()), *HISTORY_SCHEMA.fields])
-    replace_runs(spark.createDataFrame(hist, hist_schema), f"{out}/history")
+    replace_runs(spark.createDataFrame(hist, hist_schema), f"{out}/history", list(problems))
     df = spark.createDataFrame(result, "run_id long, status string, reason string, final_weights array<double>, final_cost double")
     replace_runs(df, f"{out}/models")
     return df

@@ -33,9 +33,10 @@ STREAM_DATASET = "tide_wear"
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """The files of table ``name`` in ``folder`` (``name*.parquet``) as a stream."""
-    schema = spark.read.option("pathGlobFilter", f"{name}*.parquet").parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """The files of table ``name`` in ``folder`` as a stream: ``name.parquet`` or ``name-<number>.parquet``."""
+    files = f"{name}{{,-[0-9]*}}.parquet"
+    schema = spark.read.option("pathGlobFilter", files).parquet(folder).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", files)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
     return reader.parquet(folder)
@@ -155,34 +156,33 @@ def stream_hourly_cost(spark: SparkSession, base: str, source: str | None = None
                        max_files: int | None = None) -> DataFrame:
     """Model cost per dataset and event-time hour, accepting rows at most one day late.
 
-    A windowed aggregation with a one-day event-time watermark keeps only open
-    windows in state and emits updated windows per micro-batch; they replace
-    their earlier values in a result table partitioned by window day, so a
-    batch rewrites only the days it touches. A row is accepted only within a
+    Every micro-batch adds its sums to a result table partitioned by window day,
+    so a batch rewrites only the days it touches, and an event time far in the
+    future has no effect on other windows. A row is accepted only within a
     day of its event time, so a window is final once deliveries a day past its
     end have arrived: the commit keeps that arrival frontier, and each window is
     appended once to ``closed`` when the frontier first passes it.
     """
     out = out or output_dir(spark, "stream_hourly")
     rows = _on_time(_clean_scored(table_stream(spark, source or base, "examples", max_files), spark, base))
-    agg = rows.withWatermark("event_time", "1 day").groupBy("dataset", F.window("event_time", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("residual") * F.col("residual")).alias("sse"),
-        F.max("ingested_at").alias("last_arrival"),
-    )
     table = PartitionedTable(spark, f"{out}/state", "window_day")
+    window_keys = ["dataset", "window_start", "window_end", "window_day"]
 
-    def replace(state, arrivals):
-        if state is None:
-            return arrivals
-        keep = state.join(arrivals.select("dataset", "window_start"), ["dataset", "window_start"], "left_anti")
-        return keep.unionByName(arrivals)
+    def add(state, arrivals):
+        rows = arrivals if state is None else state.select(*arrivals.columns).unionByName(arrivals)
+        return rows.groupBy(*window_keys).agg(
+            F.sum("n").alias("n"), F.sum("sse").alias("sse"), F.max("last_arrival").alias("last_arrival"))
 
     def merge(batch: DataFrame, epoch: int) -> None:
         cur = table.current()
         if cur is not None and cur["epoch"] is not None and epoch <= cur["epoch"]:
             return
-        upd = batch.select("dataset", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                           "n", "sse", "last_arrival").withColumn("window_day", utc_date("window_start"))
+        hour = F.window("event_time", "1 hour")
+        upd = batch.groupBy("dataset", hour.alias("w")).agg(
+            F.count(F.lit(1)).alias("n"), F.sum(F.col("residual") * F.col("residual")).alias("sse"),
+            F.max("ingested_at").alias("last_arrival"),
+        ).select("dataset", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                 utc_date("w.start").alias("window_day"), "n", "sse", "last_arrival")
         span = upd.agg(F.max("last_arrival").alias("hi"), F.min("window_start").alias("lo")).first()
         if span["hi"] is None:
             return
@@ -193,13 +193,13 @@ def stream_hourly_cost(spark: SparkSession, base: str, source: str | None = None
         # (with a day of margin either side) besides the days the batch touches.
         start = (old - dt.timedelta(days=2)) if old else span["lo"] - dt.timedelta(days=1)
         days = [(start + dt.timedelta(days=i)).date().isoformat() for i in range((new - start).days + 2)]
-        window = replace(table.read_parts(days), upd.where(F.col("window_day").cast("string").isin(days)))
+        window = add(table.read_parts(days), upd.where(F.col("window_day").cast("string").isin(days)))
         final_by = F.col("window_end") + F.expr("INTERVAL 1 DAY")
         closing = window.where((final_by <= F.lit(new)) & ((final_by > F.lit(old)) if old else F.lit(True)))
-        table.merge(upd, replace, epoch, extras={"closed": closing.select("dataset", "window_start", "n", "sse")},
+        table.merge(upd, add, epoch, extras={"closed": closing.select("dataset", "window_start", "n", "sse")},
                     meta={"frontier": new.isoformat()})
 
-    _run(agg.writeStream.outputMode("update").foreachBatch(once_per_batch(merge)), f"{out}/_checkpoint")
+    _run(rows.writeStream.foreachBatch(once_per_batch(merge)), f"{out}/_checkpoint")
     return table.read().select(
         "dataset", "window_start", F.col("n").cast("long"), (F.col("sse") / (F.lit(2.0) * F.col("n"))).alias("cost"))
 
@@ -255,7 +255,7 @@ def online_sgd_stream(spark: SparkSession, base: str, dataset: str = STREAM_DATA
         rows = with_spec(batch.where(F.col("dataset") == dataset), specs).where(clean_condition())
         stats = rows.groupBy("batch_id").agg(*stat_aggregates(x, F.col("target"))).orderBy("batch_id").collect()
         hist = table.read()
-        past = [] if hist is None else hist.orderBy("step").collect()
+        past = [] if hist is None else hist.orderBy(F.desc("step")).limit(2).collect()[::-1]
         w = np.array(past[-1]["weights"]) if past else np.zeros(width)
         prev = np.array(past[-2]["weights"]) if len(past) > 1 else w.copy()
         step = int(past[-1]["step"]) if past else 0

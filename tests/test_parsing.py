@@ -43,6 +43,12 @@ def test_whitespace_rule_trims_carriage_returns(spark):
     assert parse(spark, ["1,2,\r", " 5 , 6 "], WHITESPACE) == [(True, [1.0, 2.0]), (True, [5.0, 6.0])]
 
 
+def test_only_the_last_line_ending_is_dropped(spark):
+    text = ["1,2\r", "1,2\r\r", "1,2,\r", "1,2\n"]
+    assert [r.ok for r in parsed(lines(spark, text), LENIENT).orderBy("line_no").collect()] == [True, False, True, False]
+    assert [r.ok for r in parsed(lines(spark, text), STRICT).orderBy("line_no").collect()] == [True, True, False, True]
+
+
 def test_strict_scan_fails_with_first_bad_line(spark):
     ok = strict_vectors(lines(spark, ["1,2", "3,4,"]), "f.csv").orderBy("line_no").collect()
     assert [r["features"] for r in ok] == [[1.0, 2.0], [3.0, 4.0]]

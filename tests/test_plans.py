@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sparkfit.operators.regression import Stats
 from sparkfit.plans import batches, clustering, csv_points, dataset_ops, examples, regression, training
 
 
@@ -29,10 +30,72 @@ def test_least_squares_matches_numpy(spark, base):
 
 def test_fit_quality_laws(spark, base):
     rows = training.fit_quality_check(spark, base).collect()
+    half_variance = half_target_variance(spark, base)
     assert len(rows) == 40
     for r in rows:
         assert r["trained_cost"] >= r["optimal_cost"] * (1 - 1e-9)
-        assert r["ratio"] == pytest.approx(r["trained_cost"] / r["optimal_cost"])
+        if r["n"] >= 1000:
+            assert r["trained_cost"] - r["optimal_cost"] <= 0.05 * half_variance[r["dataset"]]
+
+
+def half_target_variance(spark, base):
+    rows = examples.clean(spark, base).groupBy("dataset").agg((F.var_pop("target") / 2).alias("v")).collect()
+    return {r["dataset"]: r["v"] for r in rows}
+
+
+def test_standardized_models_score_raw_rows(spark, base, scratch):
+    models = training.train_standardized_model(spark, base, out=scratch).collect()
+    best = {r["dataset"]: r["cost"] for r in regression.least_squares_by_dataset(spark, base).collect()}
+    half_variance = half_target_variance(spark, base)
+    assert len(models) == 40
+    for m in models:
+        assert all(math.isfinite(w) for w in m["weights"])
+        assert m["cost"] >= best[m["dataset"]] * (1 - 1e-6) - 1e-9
+        if m["n"] >= 1000:
+            assert m["cost"] - best[m["dataset"]] <= 0.05 * half_variance[m["dataset"]]
+    assert spark.read.parquet(f"{scratch}/models").count() == 40
+
+
+def test_history_summary_by_hand(spark, scratch):
+    day = "2026-01-0{}"
+    costs = [100.0, 100.0, 50.0, None, 10.05, 10.0]
+    rows = [(1, "d", " SGD ", e, c, day.format(1)) for e, c in enumerate(costs)]
+    rows += [rows[0], (1, "d", "sgd", 2, 40.0, day.format(2))]  # a copy, and an entry written again
+    rows += [(2, "d", "adagrad", e, c, day.format(1)) for e, c in enumerate([3.0, 3.0, float("inf"), float("nan")])]
+    rows += [(3, "d", "sgd", 0, None, day.format(1))]
+    rows += [(4, "d", "sgd", e, 1e9 if e < 5 else float(e % 2), day.format(1)) for e in range(25)]
+    schema = "run_id long, dataset string, optimizer string, entry int, batch_cost double, written_at string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/run_histories.parquet")
+    got = {r["run_id"]: r for r in training.training_history_summary(spark, scratch).collect()}
+    assert set(got) == {1, 2, 4}
+    assert tuple(got[1])[1:6] == ("d", "sgd", 5, 10.0, 3)
+    assert got[1]["tail_spread"] == pytest.approx(np.std([100.0, 100.0, 40.0, 10.05, 10.0]))
+    assert math.isnan(got[2]["final_cost"]) and got[2]["steps_to_final"] is None and got[2]["tail_spread"] is None
+    assert got[4]["steps_to_final"] == 5 and got[4]["tail_spread"] == pytest.approx(0.5)
+
+
+def test_outlying_points_lie_far_from_their_centre(spark, base):
+    rows = clustering.flag_outlying_points(spark, base).collect()
+    assert rows and all(r["score"] > 3 and r["distance"] > 0 for r in rows)
+
+
+def test_overflowed_costs_are_infinite():
+    stats = Stats({"n": 2, "yy": 1.0, "xy0": 1.0, "xx0_0": 1e300}, 1)
+    assert stats.cost(np.array([1e200])) == math.inf
+    assert stats.cost(np.array([0.0])) == 0.25
+
+
+def test_reruns_replace_runs_without_rows(spark, scratch):
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "run_id long, v string")
+    training.replace_runs(rows, scratch)
+    table = training.replace_runs(rows.where("run_id = 2"), scratch, runs=[1, 2])
+    assert [tuple(r) for r in table.read().select("run_id", "v").collect()] == [(2, "b")]
+
+
+def test_flat_map_lists_bad_values(spark, base):
+    ex = spark.read.parquet(f"{base}/examples.parquet").select("example_id", F.posexplode("features"))
+    bad = ex.where("col is null or isnan(col) or abs(col) = double('infinity')").select("example_id", "pos")
+    assert sorted(map(tuple, dataset_ops.flat_map_rows_custom(spark, base).collect())) == sorted(map(tuple, bad.collect()))
 
 
 def test_training_requests_validation(spark, base):
@@ -103,9 +166,9 @@ def test_cluster_point_table_writes_outputs(spark, base, scratch):
     assert spark.read.parquet(f"{scratch}/excluded").first()["excluded"] >= 0
 
 
-def test_csv_clustering_fails_on_mixed_widths(spark, base):
-    with pytest.raises(ValueError, match="mixed widths"):
-        csv_points.cluster_csv_files(spark, base, prefix="points/cell_voltage/")
+def test_csv_clustering_fails_on_files_of_different_widths(spark, base):
+    with pytest.raises(ValueError, match="have widths"):
+        csv_points.cluster_csv_files(spark, base, prefix="points/")
     trace = csv_points.cluster_csv_files(spark, base)
     assert {r["iteration"] for r in trace.collect()} == {1, 2, 3, 4, 5}
 

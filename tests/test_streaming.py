@@ -68,6 +68,21 @@ def test_counts_and_hourly_cost_do_not_depend_on_batches(spark, landing, tmp_pat
     assert closed is not None and closed.groupBy("dataset", "window_start").count().where("count > 1").count() == 0
 
 
+def test_an_event_time_in_the_future_changes_no_other_window(spark, landing, tmp_path):
+    base, folder = landing[0], tmp_path / "in"
+    folder.mkdir()
+    ex = spark.read.parquet(f"{base}/examples.parquet").orderBy("ingested_at")
+    parts = ex.withColumn("_p", F.ntile(3).over(Window.orderBy("ingested_at", "example_id"))).persist()
+    future = parts.where("_p = 1 and event_time is not null").limit(1).withColumn("event_time", F.lit("2099-01-01").cast("timestamp"))
+    plain = {tuple(r) for r in jobs.stream_hourly_cost(spark, base, out=str(tmp_path / "plain")).collect()}
+    for p in (1, 2, 3):
+        rows = parts.where(F.col("_p") == p)
+        land((rows.union(future) if p == 1 else rows).drop("_p"), str(folder), f"examples-{p:02d}.parquet")
+    got = jobs.stream_hourly_cost(spark, base, source=str(folder), out=str(tmp_path / "out"), max_files=1).collect()
+    got = {(r[0], r[1]): r[2] for r in got if r["window_start"].year < 2099}
+    assert got == {(r[0], r[1]): r[2] for r in plain}
+
+
 def test_online_models_and_points(spark, landing, tmp_path):
     base, folder = landing
     sgd = jobs.online_sgd_stream(spark, base, source=folder, out=str(tmp_path / "sgd"), max_files=1).collect()
