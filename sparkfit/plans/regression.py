@@ -11,7 +11,7 @@ from sparkfit.functions.vectors import dot, with_intercept
 from sparkfit.operators.indexing import top_k_per_group
 from sparkfit.operators.regression import cost_and_gradient, least_squares, prediction
 from sparkfit.plans.examples import DEFAULT_DATASET, clean
-from sparkfit.session import bounded_broadcast, read_table
+from sparkfit.session import bounded_broadcast, read_table, reliable_checkpoint
 
 DEFAULT_MODEL = 500000
 DEFAULT_WEIGHTS = (1.0, 0.5, -0.25, 0.125)
@@ -121,7 +121,7 @@ def least_squares_by_dataset(spark: SparkSession, base: str) -> DataFrame:
     """Exact least-squares weights per dataset (minimum norm), with ``n`` and the minimum cost."""
     rows = clean(spark, base).select("dataset", "example_id", "target", "features",
                                      (F.col("n_features") + 1).alias("width"))
-    fits = bounded_broadcast(least_squares(rows, ["dataset"], "width").persist())
+    fits = bounded_broadcast(reliable_checkpoint(least_squares(rows, ["dataset"], "width")))
     resid = dot(with_intercept("features"), "weights") - F.col("target")
     costs = rows.join(fits.select("dataset", "weights"), "dataset").groupBy("dataset").agg(
         (F.sum(resid * resid) / (F.lit(2.0) * F.count(F.lit(1)))).alias("cost")

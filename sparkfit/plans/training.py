@@ -28,7 +28,7 @@ from sparkfit.plans.examples import clean, feature_scales, standardized
 from sparkfit.plans.regression import check_weights, declared_width
 from sparkfit.functions.rng import STREAM_SPLIT, hash52
 from sparkfit.operators.regression import least_squares
-from sparkfit.session import bounded_broadcast, output_dir, read_table
+from sparkfit.session import bounded_broadcast, output_dir, read_table, reliable_checkpoint
 from sparkfit.sources.keyed_table import PartitionedTable
 
 TRAIN_DATASET = "tide_wear"
@@ -144,7 +144,7 @@ def training_grid_search(spark: SparkSession, base: str, dataset: str = TRAIN_DA
 
 def _standardized_clean(spark: SparkSession, base: str) -> DataFrame:
     cl = clean(spark, base)
-    scales = bounded_broadcast(feature_scales(cl).persist())
+    scales = bounded_broadcast(reliable_checkpoint(feature_scales(cl)))
     return cl.join(scales, "dataset").select(
         "dataset", "example_id", "target", standardized(cl, scales).alias("features"),
         (F.col("n_features") + 1).alias("width"),
@@ -170,9 +170,9 @@ def _train_every_dataset(rows: DataFrame, steps: int, seed: int) -> DataFrame:
 
 def fit_quality_check(spark: SparkSession, base: str, steps: int = 199, seed: int = 123) -> DataFrame:
     """Per dataset: the cost that SGD reaches against the exact least-squares cost, on standardised features."""
-    rows = _standardized_clean(spark, base).persist()
+    rows = reliable_checkpoint(_standardized_clean(spark, base))
     trained = _train_every_dataset(rows, steps, seed)
-    optimal = least_squares(rows, ["dataset"], "width").persist()
+    optimal = reliable_checkpoint(least_squares(rows, ["dataset"], "width"))
     tc = _cost_of(rows, trained, ["dataset"], "trained_cost")
     oc = _cost_of(rows, optimal.select("dataset", "weights"), ["dataset"], "optimal_cost")
     out = optimal.select("dataset", "n").join(oc, "dataset").join(tc, "dataset", "left")
@@ -248,7 +248,7 @@ def kfold_cost(spark: SparkSession, base: str, folds: int = 5, steps: int = 199,
         raise ValueError("k-fold cross-validation needs at least 2 folds")
     rows = _standardized_clean(spark, base).withColumn("_h", hash52(seed, STREAM_SPLIT, F.col("example_id")))
     ranked = zip_with_index(rows, ["_h", "example_id"], "_r", by=["dataset"])
-    rows = ranked.withColumn("fold", (F.col("_r") % folds).cast("int")).drop("_h", "_r").persist()
+    rows = reliable_checkpoint(ranked.withColumn("fold", (F.col("_r") % folds).cast("int")).drop("_h", "_r"))
     train = rows.withColumn("held_out", F.explode(F.sequence(F.lit(0), F.lit(folds - 1)))).where(
         F.col("fold") != F.col("held_out")).withColumn("_run", F.concat_ws("#", "dataset", F.col("held_out").cast("string")))
     widths = {r["dataset"]: int(r["width"]) for r in rows.groupBy("dataset").agg(F.max("width").alias("width")).collect()}
