@@ -1,9 +1,8 @@
 """Finds and removes benchmark passages in training documents.
 
-Benchmark texts are cut into phrases of ``WINDOW`` consecutive words. Every
-Arrow batch of documents is one shard: its words go into an FM-index, all
-phrases are searched in it at once, and the words of their occurrences are
-merged into spans. Words outside the phrases' vocabulary only separate
+Benchmark texts are cut into phrases of ``WINDOW`` consecutive words. Documents
+are taken in shards: the words of a shard go into an FM-index, all phrases are
+searched in it at once, and the words of their occurrences are merged into spans. Words outside the phrases' vocabulary only separate
 occurrences, so a run of them takes one symbol of the index.
 """
 
@@ -22,6 +21,9 @@ from sparkfit.llm.frames import free_name, stored
 
 WINDOW = 10
 
+# Documents in a shard.
+SHARD = 1000
+
 # Bytes of benchmark text whose phrases are broadcast at once.
 BLOCK_BYTES = 32 << 20
 
@@ -144,8 +146,11 @@ def merge_hits(known: dict, new: dict) -> dict:
 def _finder(broadcast):
     @arrow_udf(HITS)
     def find(texts: pa.Array, known: pa.Array) -> pa.Array:
-        found = find_in_shard(texts.to_pylist(), broadcast.value)
-        merged = [merge_hits(k, f) if k else f for k, f in zip(known.to_pylist(), found)]
+        merged = []
+        for first in range(0, len(texts), SHARD):
+            found = find_in_shard(texts.slice(first, SHARD).to_pylist(), broadcast.value)
+            before = known.slice(first, SHARD).to_pylist()
+            merged += [merge_hits(k, f) if k else f for k, f in zip(before, found)]
         return pa.array(merged, HITS_ARROW)
 
     return find

@@ -205,7 +205,7 @@ def add_duplicate_groups(
 
     @arrow_udf(SIGNATURE)
     def sign(texts: pa.Array) -> pa.Array:
-        return pa.array(map(signature, texts.to_pylist()), SIGNATURE_ARROW)
+        return pa.array((signature(t.as_py()) for t in texts), SIGNATURE_ARROW)
 
     signed = documents.select(F.col(doc_id).cast("bigint").alias("doc"), sign(F.col(text)).alias("signature"))
     signed = stored(signed.select("doc", "signature.*"), "signatures")

@@ -5,11 +5,12 @@ sequences are filled. The pieces then take their places in the plan by their ran
 among those of equal length.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
 
 from sparkfit.llm.bin_completion import complete_bins
 from sparkfit.llm.frames import free_name, stored
@@ -18,20 +19,21 @@ from sparkfit.operators.indexing import zip_with_index
 
 CAPACITY = 2048
 
-PIECES = "array<struct<piece: int, start: bigint, length: bigint, ids: binary>>"
-PIECES_ARROW = pa.list_(
-    pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())])
-)
+# Documents whose pieces are sent on together.
+SLICE = 250
+
+PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+PIECES_ARROW = pa.schema([
+    ("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
+])
 
 
-def cut_ids(ids: bytes, capacity: int) -> list[dict]:
-    """Pieces of at most ``capacity`` ids of four bytes; only the first may be shorter."""
+def cut_ids(ids: bytes, capacity: int) -> list[tuple[int, int, int, bytes]]:
+    """Number, start, length and ids of pieces of at most ``capacity`` ids; only the first may be shorter."""
     size = len(ids) // 4
     ends = range((size - 1) % capacity + 1, size + 1, capacity)
     starts = [0, *ends][:-1]
-    return [
-        {"piece": i, "start": a, "length": b - a, "ids": ids[4 * a : 4 * b]} for i, (a, b) in enumerate(zip(starts, ends))
-    ]
+    return [(i, a, b - a, ids[4 * a : 4 * b]) for i, (a, b) in enumerate(zip(starts, ends))]
 
 
 def cut_documents(
@@ -45,12 +47,17 @@ def cut_documents(
     """
     end = np.uint32(end_id).tobytes()
 
-    @arrow_udf(PIECES)
-    def cut(texts: pa.Array) -> pa.Array:
-        return pa.array([cut_ids(encode_text(tokenizer, t) + end, capacity) for t in texts.to_pylist()], PIECES_ARROW)
-
-    pieces = documents.select(F.col(doc_id).alias("doc_id"), F.explode(cut(F.col(text))).alias("piece"))
-    return pieces.select("doc_id", "piece.*")
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), SLICE):
+                ids, texts = (c.to_pylist() for c in batch.slice(first, SLICE).columns)
+                rows = [
+                    (doc, *piece) for doc, t in zip(ids, texts) for piece in cut_ids(encode_text(tokenizer, t) + end, capacity)
+                ]
+                columns = [pa.array(column, f.type) for column, f in zip(zip(*rows), PIECES_ARROW)]
+                yield pa.RecordBatch.from_arrays(columns, schema=PIECES_ARROW)
+
+    return documents.select(F.col(doc_id).cast("bigint"), F.col(text)).mapInArrow(cut, PIECES)
 
 
 def _slots(plan) -> list[tuple[int, int, int, int, int]]:

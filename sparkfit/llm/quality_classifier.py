@@ -159,7 +159,7 @@ def add_grades(documents: DataFrame, model: OrdinalModel, wanted: int, grades: s
     @arrow_udf(GRADES)
     def grade(texts: pa.Array) -> pa.Array:
         model = shared.value
-        found = map(text_features, texts.to_pylist())
+        found = (text_features(t.as_py()) for t in texts)
         chances = model.chances(np.array([model.weights[buckets] @ shares for buckets, shares in found]))
         expected, tail = chances @ np.arange(chances.shape[1]), chances[:, wanted:].sum(1)
         return pa.StructArray.from_arrays([pa.array(expected), pa.array(tail)], fields=list(GRADES_ARROW))

@@ -66,7 +66,7 @@ def add_measures(documents: DataFrame, measures: str = "measures", text: str = "
 
     @arrow_udf(MEASURES)
     def count(texts: pa.Array) -> pa.Array:
-        return pa.array(map(measure, texts.to_pylist()), MEASURES_ARROW)
+        return pa.array((measure(t.as_py()) for t in texts), MEASURES_ARROW)
 
     return documents.withColumn(measures, count(F.col(text)))
 

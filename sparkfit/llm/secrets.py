@@ -110,6 +110,6 @@ def add_secret_spans(documents: DataFrame, spans: str = "spans", text: str = "te
 
     @arrow_udf(SPANS)
     def find(texts: pa.Array) -> pa.Array:
-        return pa.array(map(find_secrets, texts.to_pylist()), SPANS_ARROW)
+        return pa.array((find_secrets(t.as_py()) for t in texts), SPANS_ARROW)
 
     return documents.withColumn(spans, find(F.col(text)))

@@ -55,6 +55,6 @@ def add_token_counts(documents: DataFrame, tokenizer: str, n_tokens: str = "n_to
         if tokenizer not in _counters:
             _counters[tokenizer] = part_counter(tokenizer, whole.value)
         values = _counters[tokenizer].values
-        return pa.array([sum(map(sum, values(t or ""))) for t in texts.to_pylist()], pa.int64())
+        return pa.array([sum(map(sum, values(t.as_py() or ""))) for t in texts], pa.int64())
 
     return documents.withColumn(n_tokens, count(F.col(text)))

@@ -67,9 +67,9 @@ def _write_blocks(tokenizer: str, end_id: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before, size, doc_ids, texts = 0, 0, [], []
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                doc_ids.append(doc_id)
-                texts.append(encode_text(tokenizer, text) + end)
+            for doc_id, text in zip(*batch.columns):
+                doc_ids.append(doc_id.as_py())
+                texts.append(encode_text(tokenizer, text.as_py()) + end)
                 size += len(texts[-1]) // 4
                 if size >= BLOCK_TOKENS:
                     yield block(before, doc_ids, texts)

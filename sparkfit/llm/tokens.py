@@ -26,7 +26,7 @@ LAST_LATIN = "\u017f"
 BYTE_LETTERS = {byte: byte + 162 for byte in range(127, 161)} | {173: 323}
 
 SLICE_CHARS = 1 << 20
-CACHED_PARTS = 600_000
+CACHED_PARTS = 400_000
 
 
 def split_parts(text: str, size: int = SLICE_CHARS) -> Iterator[list[str]]:
