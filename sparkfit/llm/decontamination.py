@@ -213,7 +213,8 @@ def remove_benchmark_passages(documents: DataFrame, benchmark: DataFrame, text:
     ``find_benchmark_hits``.
     """
     hits = free_name(documents, "hits")
-    found = find_benchmark_hits(documents, benchmark, hits, text, **options)
+    # Stored, as finding and cutting in one task would need twice as many Python processes.
+    found = stored(find_benchmark_hits(documents, benchmark, hits, text, **options), "benchmark-hits")
     hit_words = F.aggregate(
         F.col(hits)["spans"], F.lit(0).cast("bigint"), lambda n, s: n + s["last"] - s["first"] + 1
     )

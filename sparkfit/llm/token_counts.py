@@ -35,7 +35,7 @@ def part_counter(path: str, whole: frozenset[str]) -> PartCache:
         words = pre_tokens(tokenizer, part) if word is None else [word]
         return sum(1 if w in whole else len(tokenizer.model.tokenize(w)) for w in words)
 
-    return PartCache(lambda parts: list(map(count, parts)))
+    return PartCache(count)
 
 
 _counters: dict[str, PartCache] = {}

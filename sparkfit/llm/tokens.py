@@ -12,7 +12,6 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 SPLIT = re.compile(r"(?<=\S) ")
 
@@ -48,52 +47,45 @@ def part_text(part: str) -> str:
     return part[1:] if part.startswith(START) else " " + part
 
 
-def _split_end(part: str) -> tuple[str, ...]:
-    """``part`` without a comma or full stop after its last letter, and that character as a part of its own."""
-    if part[-1:] in (",", ".") and part[-2:-1].isalpha():
-        return part[:-1], START + part[-1]
-    return (part,)
-
-
 class PartCache:
-    """Values of text parts; ``compute`` gets the characters of all new parts of a slice at once.
+    """Values of text parts, where the value of joined parts is the sum of theirs.
 
-    The value of joined parts must be the sum of theirs. Once ``limit`` parts are known,
-    further ones are computed each time they occur. Frequent parts are known by then,
-    unless the texts change: when a quarter of the parts are new, learning starts again.
+    Once ``limit`` parts are known, further ones are computed each time they occur.
+    Frequent parts are known by then, unless the texts change: when a quarter of the
+    parts are new, learning starts again.
     """
 
-    def __init__(self, compute: Callable[[list[str]], list], limit: int = CACHED_PARTS):
+    def __init__(self, compute: Callable[[str], object], limit: int = CACHED_PARTS):
         self.compute, self.limit, self.known = compute, limit, {}
         self.asked = self.missed = 0
-
-    def _compute(self, parts: set[str]) -> dict:
-        split = {p: _split_end(p) for p in parts}
-        new = list(set(chain(*split.values())).difference(self.known))
-        found = dict(zip(new, self.compute([part_text(p) for p in new])))
-        value = lambda part: found[part] if part in found else self.known[part]
-        found.update([(p, value(ends[0]) + value(ends[1])) for p, ends in split.items() if len(ends) > 1])
-        return {p: value(p) for p in parts} if len(self.known) >= self.limit else self._keep(found)
-
-    def _keep(self, found: dict) -> dict:
-        self.known.update(found)
-        self.asked = self.missed = 0
-        return self.known
+        self.ends = {end: compute(end) for end in ",."}
+
+    def _value(self, part: str):
+        """The value of one part; a comma or full stop after a letter is a pre-token of its own."""
+        value = self.known.get(part)
+        if value is None:
+            if part[-1:] in self.ends and part[-2:-1].isalpha():
+                value = self._value(part[:-1]) + self.ends[part[-1]]
+            else:
+                value = self.compute(part_text(part))
+            if len(self.known) < self.limit:
+                self.known[part] = value
+        return value
 
     def values(self, text: str) -> Iterator[list]:
         for parts in split_parts(text):
-            values = list(map(self.known.get, parts))
-            places, at = [], -1
-            for _ in range(values.count(None)):
-                places.append(at := values.index(None, at + 1))
-            if places:
-                found = self._compute({parts[i] for i in places})
-                for i in places:
-                    values[i] = found[parts[i]]
-            self.asked += len(parts)
-            self.missed += len(places)
-            if self.asked > self.limit and 4 * self.missed > self.asked:
-                self.known = {}
+            values, at = list(map(self.known.get, parts)), -1
+            missed = values.count(None)
+            for _ in range(missed):
+                at = values.index(None, at + 1)
+                values[at] = self._value(parts[at])
+            if len(self.known) >= self.limit:
+                self.asked += len(parts)
+                self.missed += missed
+            if self.asked > self.limit:
+                if 4 * self.missed > self.asked:
+                    self.known = {}
+                self.asked = self.missed = 0
             yield values
 
 
@@ -139,12 +131,10 @@ def id_cache(path: str) -> PartCache:
     tokenizer = load_tokenizer(path)
     pre_token, merge = latin_pre_token(tokenizer), tokenizer.model.tokenize
 
-    def encode(parts: list[str]) -> list[bytes]:
-        words = list(map(pre_token, parts))
-        others = [p for p, w in zip(parts, words) if w is None]
-        encoded = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False))
-        ids = (next(encoded).ids if w is None else [t.id for t in merge(w)] for w in words)
-        return [array("I", i).tobytes() for i in ids]
+    def encode(text: str) -> bytes:
+        word = pre_token(text)
+        ids = tokenizer.encode(text, add_special_tokens=False).ids if word is None else [t.id for t in merge(word)]
+        return array("I", ids).tobytes()
 
     return PartCache(encode)
 

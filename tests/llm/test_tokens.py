@@ -47,7 +47,7 @@ def test_latin_letters_equal_the_library(tokenizer):
 
 
 def test_full_cache_changes_nothing():
-    cache = PartCache(lambda parts: [[p] for p in parts], limit=3)
+    cache = PartCache(lambda part: [part], limit=3)
     texts = ["a b, c d. a b,", "e f g h", "a, b c d", "a b c d"] * 3
     assert ["".join(sum(sum(map(list, cache.values(t)), []), [])) for t in texts] == texts
 
