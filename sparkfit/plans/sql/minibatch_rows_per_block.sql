@@ -17,5 +17,5 @@ sized AS (SELECT blk.*, CASE WHEN block_id < n_rows - (n_rows // n_blocks) * n_b
 classes AS (SELECT DISTINCT bsize FROM sized),
 cand AS (SELECT bsize, p AS pos, CAST(('0x' || substr(md5(concat_ws(':', 42, 'row', p)), 1, 13)) AS BIGINT) AS h FROM (SELECT bsize, unnest(range(bsize)) AS p FROM classes)),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY bsize ORDER BY h, pos) AS r FROM cand),
-chosen AS (SELECT bsize, pos FROM ranked WHERE r <= greatest(1, floor(0.0005 * bsize + 0.5)))
+chosen AS (SELECT bsize, pos FROM ranked, shape WHERE r <= greatest(1, floor(0.5 / n_blocks * bsize + 0.5)))
 SELECT example_id, block_id, s.pos FROM sized s JOIN chosen c ON s.bsize = c.bsize AND s.pos = c.pos

@@ -4,7 +4,10 @@ WITH latest AS (
   JOIN (SELECT file_name, max(loaded_at) AS m FROM point_lines GROUP BY file_name) t
     ON l.file_name = t.file_name AND l.loaded_at = t.m
 ),
-f AS (SELECT * FROM latest WHERE file_name = (SELECT min(file_name) FROM latest WHERE starts_with(file_name, 'points/orbit_fix/'))),
-fields AS (SELECT line_no, list_transform(string_split(regexp_replace(line, ',+$', ''), ','),
-  lambda x: regexp_replace(x, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS flds FROM f)
+fields AS (SELECT file_name, line_no, list_transform(string_split(regexp_replace(line, ',+$', ''), ','),
+  lambda x: regexp_replace(x, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS flds FROM latest),
+clean AS (SELECT file_name FROM fields GROUP BY file_name
+  HAVING bool_and(list_bool_and(list_transform(flds, lambda x: coalesce(isfinite(TRY_CAST(x AS DOUBLE)), false))))
+  AND min(len(flds)) = max(len(flds)))
 SELECT line_no, list_transform(flds, lambda x: CAST(x AS DOUBLE)) AS features FROM fields
+WHERE file_name = (SELECT min(file_name) FROM clean)
