@@ -2,8 +2,9 @@
 
 Benchmark texts are cut into phrases of ``WINDOW`` consecutive words. Documents
 are taken in shards: the words of a shard go into an FM-index, all phrases are
-searched in it at once, and the words of their occurrences are merged into spans. Words outside the phrases' vocabulary only separate
-occurrences, so a run of them takes one symbol of the index.
+searched in it at once, and the words of their occurrences are merged into spans.
+Words outside the phrases' vocabulary only separate occurrences, so a run of them
+takes one symbol of the index.
 """
 
 import re

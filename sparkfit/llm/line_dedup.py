@@ -62,7 +62,8 @@ def add_repeated_lines(
         .groupBy("doc")
         .agg(F.array_sort(F.collect_set("place")).alias(places))
     )
-    joined = documents.join(drops.withColumnRenamed("doc", key := free_name(documents, "doc")), F.col(doc_id) == F.col(key), "left")
+    key = free_name(documents, "doc")
+    joined = documents.join(drops.withColumnRenamed("doc", key), F.col(doc_id) == F.col(key), "left")
     return joined.select(*documents.columns, F.coalesce(places, F.array().cast("array<int>")).alias(places))
 
 

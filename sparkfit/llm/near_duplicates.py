@@ -192,7 +192,11 @@ def similar_documents(documents: DataFrame, distinct: DataFrame, doc_id: str, te
 
 
 def add_duplicate_groups(
-    documents: DataFrame, n_shingles: str = "n_shingles", component: str = "component_id", doc_id: str = "doc_id", text: str = "text"
+    documents: DataFrame,
+    n_shingles: str = "n_shingles",
+    component: str = "component_id",
+    doc_id: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """``doc_id`` with the size of its shingle set and the smallest id among all documents linked to it.
 

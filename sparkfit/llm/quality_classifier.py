@@ -108,7 +108,8 @@ def fit_ordinal(
         ])
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
-        values -= LEARNING_RATE * (1 - step / (steps + 1)) * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+        rate = LEARNING_RATE * (1 - step / (steps + 1)) / (1 - 0.9**step)
+        values -= rate * mean / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     weights = np.zeros(BUCKETS)
     weights[used] = values[: len(used)]
     return OrdinalModel(weights, thresholds())
