@@ -16,7 +16,7 @@ from sparkfit.functions.vectors import distance_to, finite_vector, sum_elements
 from sparkfit.operators import kmeans
 from sparkfit.operators.cleaning import latest_versions
 from sparkfit.operators.indexing import top_k_per_group
-from sparkfit.session import bounded_broadcast, output_dir, read_table
+from sparkfit.session import bounded_broadcast, output_dir, read_table, reliable_checkpoint
 from sparkfit.sources.keyed_table import PartitionedTable
 
 DEFAULT_SEGMENT = "bearing_vibration"
@@ -326,6 +326,44 @@ def kmeans_cost_by_k(spark: SparkSession, base: str, segment: str = DEFAULT_SEGM
     ).select(F.col("k").cast("int"), "clusters", "sse")
 
 
+def adjusted_rand(shared: DataFrame, by: list[str]) -> DataFrame:
+    """Adjusted Rand index of two groupings per ``by``, from the rows ``n`` that clusters ``a`` and ``b`` share.
+
+    It is 1 where both groupings are trivial, so that the index is undefined.
+    """
+    pairs = lambda n: n * (n - 1) / F.lit(2.0)
+    total = lambda *side: shared.groupBy(*by, *side).agg(F.sum("n").cast("double").alias("n")).groupBy(*by)
+    both = total("a", "b").agg(F.sum(pairs(F.col("n"))).alias("both"), F.sum("n").alias("rows"))
+    of_a = total("a").agg(F.sum(pairs(F.col("n"))).alias("of_a"))
+    of_b = total("b").agg(F.sum(pairs(F.col("n"))).alias("of_b"))
+    expected = F.try_divide(F.col("of_a") * F.col("of_b"), pairs(F.col("rows")))
+    index = F.try_divide(F.col("both") - expected, (F.col("of_a") + F.col("of_b")) / 2 - expected)
+    return both.join(of_a, by).join(of_b, by).select(*by, F.coalesce(index, F.lit(1.0)).alias("agreement"))
+
+
+def cluster_stability(spark: SparkSession, base: str, segment: str = DEFAULT_SEGMENT, max_k: int = 8, restarts: int = 5,
+                      rounds: int = 5, seed: int = 42) -> DataFrame:
+    """How far k-means restarts agree for each ``k``: ``(k, restart_a, restart_b, agreement)``.
+
+    A ``k`` that suits the data leads most random starts to the same clusters. Every
+    restart draws its own distinct rows; agreement is the adjusted Rand index.
+    """
+    pts = segment_points(spark, base, segment, dedupe=False).select("features")
+    pts = reliable_checkpoint(pts.withColumn("row", F.monotonically_increasing_id()))
+    runs = _replicated(_replicated(pts, "restart", restarts), "more", max_k - 1).select(
+        "row", "features", (F.col("more") + 2).cast("int").alias("k"), "restart")
+    drawn = runs.withColumn("_seed", F.concat_ws("/", F.lit(str(seed)), "k", "restart"))
+    start = kmeans.random_starts(drawn.withColumn("_size", F.col("k")), ["k", "restart"], "row", "_size", "_seed")
+    results = kmeans.fit(runs, ["k", "restart"], start, rounds)
+    labels = kmeans.final_labels(runs, ["k", "restart"], results).groupBy("row", "k").agg(
+        F.array_sort(F.collect_list(F.struct("restart", "cluster_id"))).alias("labels"))
+    one = labels.select("k", "labels", F.explode("labels").alias("one"))
+    two = one.select("k", "one", F.explode("labels").alias("two")).where("one.restart < two.restart")
+    shared = two.groupBy("k", F.col("one.restart").alias("restart_a"), F.col("two.restart").alias("restart_b"),
+                         F.col("one.cluster_id").alias("a"), F.col("two.cluster_id").alias("b")).agg(F.count("*").alias("n"))
+    return adjusted_rand(reliable_checkpoint(shared), ["k", "restart_a", "restart_b"])
+
+
 def run_cluster_requests(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Validate and run every requested clustering run; write and return final centres per run.
 

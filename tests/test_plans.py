@@ -79,6 +79,23 @@ def test_outlying_points_lie_far_from_their_centre(spark, base):
     assert rows and all(r["score"] > 3 and r["distance"] > 0 for r in rows)
 
 
+def test_adjusted_rand_by_hand(spark):
+    rows = [(0, 0, 0, 3), (0, 1, 1, 2), (1, 0, 0, 1), (1, 0, 1, 1), (1, 1, 0, 1), (1, 1, 1, 1), (2, 0, 0, 5), (3, 0, 0, 1)]
+    shared = spark.createDataFrame(rows, "k int, a int, b int, n long")
+    got = {r["k"]: r["agreement"] for r in clustering.adjusted_rand(shared, ["k"]).collect()}
+    assert got == pytest.approx({0: 1.0, 1: -0.5, 2: 1.0, 3: 1.0})
+
+
+def test_restarts_agree_on_separate_clusters(spark, scratch):
+    rows = [("s", [c * 1000 + i * 0.1, 0.0]) for c in range(2) for i in range(30)]
+    spark.createDataFrame(rows, "segment string, features array<double>").write.parquet(f"{scratch}/feature_points.parquet")
+    spark.createDataFrame([("s", 0, [0.0, 0.0])], "segment string, cluster_id int, centre array<double>") \
+        .write.parquet(f"{scratch}/start_centres.parquet")
+    got = clustering.cluster_stability(spark, scratch, "s", max_k=3, restarts=3).collect()
+    assert len(got) == 6 and all(r["agreement"] <= 1 for r in got)
+    assert all(r["agreement"] == pytest.approx(1.0) for r in got if r["k"] == 2)
+
+
 def test_overflowed_costs_are_infinite():
     stats = Stats({"n": 2, "yy": 1.0, "xy0": 1.0, "xx0_0": 1e300}, 1)
     assert stats.cost(np.array([1e200])) == math.inf
