@@ -25,8 +25,14 @@ def _with_size(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.char_length("text").cast("bigint"))
 
 
+def _small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 1000 at a time: they are long, and the default of 10,000 takes much memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the fixed or the adaptive quality rules reject."""
+    _small_batches(spark)
     measures, kept = free_name(docs, "measures"), free_name(docs, "kept")
     return judge_quality(docs, measures, kept).where(F.col(kept)).select(*docs.columns)
 
@@ -38,16 +44,19 @@ def dedupe_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def dedupe_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    _small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of the benchmark."""
+    _small_batches(spark)
     return _with_size(remove_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and fill training sequences with them."""
+    _small_batches(spark)
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return pack_sequences(cut_documents(docs, tokenizer, end_id=0))
 

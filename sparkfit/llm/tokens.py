@@ -25,7 +25,10 @@ LAST_LATIN = "\u017f"
 BYTE_LETTERS = {byte: byte + 162 for byte in range(127, 161)} | {173: 323}
 
 SLICE_CHARS = 1 << 20
-CACHED_PARTS = 400_000
+CACHED_PARTS = 300_000
+
+# Marks for parts that occurred before, by their hash.
+SEEN_SLOTS = 1 << 22
 
 
 def split_parts(text: str, size: int = SLICE_CHARS) -> Iterator[list[str]]:
@@ -50,7 +53,8 @@ def part_text(part: str) -> str:
 class PartCache:
     """Values of text parts, where the value of joined parts is the sum of theirs.
 
-    Once ``limit`` parts are known, further ones are computed each time they occur.
+    A part is kept from its second occurrence on, as most parts occur only once. Once
+    ``limit`` parts are known, further ones are computed each time they occur.
     Frequent parts are known by then, unless the texts change: when a quarter of the
     parts are new, learning starts again.
     """
@@ -58,6 +62,7 @@ class PartCache:
     def __init__(self, compute: Callable[[str], object], limit: int = CACHED_PARTS):
         self.compute, self.limit, self.known = compute, limit, {}
         self.asked = self.missed = 0
+        self.seen = bytearray(SEEN_SLOTS)
         self.ends = {end: compute(end) for end in ",."}
 
     def _value(self, part: str):
@@ -68,8 +73,10 @@ class PartCache:
                 value = self._value(part[:-1]) + self.ends[part[-1]]
             else:
                 value = self.compute(part_text(part))
-            if len(self.known) < self.limit:
+            slot = hash(part) % SEEN_SLOTS
+            if self.seen[slot] and len(self.known) < self.limit:
                 self.known[part] = value
+            self.seen[slot] = 1
         return value
 
     def values(self, text: str) -> Iterator[list]:
@@ -84,7 +91,7 @@ class PartCache:
                 self.missed += missed
             if self.asked > self.limit:
                 if 4 * self.missed > self.asked:
-                    self.known = {}
+                    self.known, self.seen = {}, bytearray(SEEN_SLOTS)
                 self.asked = self.missed = 0
             yield values
 
