@@ -121,8 +121,8 @@ def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
-    """The group of similar documents that each document belongs to; the smallest id of a group stays."""
-    groups = add_duplicate_groups(_texts(spark, tables))
+    """The group of documents at least 85% alike that each document belongs to; the smallest id of a group stays."""
+    groups = add_duplicate_groups(_texts(spark, tables), similarity=0.85)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 

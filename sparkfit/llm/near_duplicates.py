@@ -11,6 +11,10 @@ first one are compared with the other blocks, so a tight group of near copies ta
 time in proportion to its size.
 """
 
+from fractions import Fraction
+from functools import cache
+from math import ceil, log, sqrt
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -22,13 +26,15 @@ from sparkfit.llm.components import connected_components
 from sparkfit.llm.frames import free_name, stored
 
 SHINGLE = 5
-SIMILARITY_PERCENT = 85
 
-# A pair at the similarity limit shares no band in about one of 90,000 cases.
-BANDS, ROWS = 24, 6
+# Jaccard similarity from which two documents are near duplicates, unless the caller sets another.
+SIMILARITY = 0.8
+
+# A pair at the similarity limit shares no band in at most this share of cases.
+MISSED = 1 / 85_000
 
-# Share of equal minima under which a pair cannot be a link: eight standard deviations below the limit.
-LEAST_AGREEMENT = 0.6
+# Bands are as long as this many hash functions allow: long bands join fewer documents that are not similar.
+FUNCTIONS = 150
 
 # Documents in a block.
 BLOCK = 200
@@ -42,8 +48,32 @@ SIGNATURE_ARROW = pa.struct([
 
 _random = np.random.default_rng(5)
 WORD_FACTORS = _random.integers(1 << 63, size=SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-FACTORS = _random.integers(1 << 63, size=(BANDS * ROWS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-ADDENDS = _random.integers(1 << 63, size=(BANDS * ROWS, 1), dtype=np.uint64)
+
+
+@cache
+def band_shape(similarity: float) -> tuple[int, int]:
+    """Number of bands and of minima in each, so that pairs at the limit ``similarity`` share one."""
+
+    def bands(rows: int) -> int:
+        apart = 1 - similarity**rows
+        return ceil(log(MISSED) / log(apart)) if apart else 1
+
+    rows = 1
+    while rows < FUNCTIONS and (rows + 1) * bands(rows + 1) <= FUNCTIONS:
+        rows += 1
+    return bands(rows), rows
+
+
+def least_agreement(similarity: float, functions: int) -> float:
+    """Share of equal minima under which a pair cannot be a link: eight standard deviations below the limit."""
+    return similarity - 8 * sqrt(similarity * (1 - similarity) / functions)
+
+
+@cache
+def hash_functions(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Factors and addends of ``count`` universal hash functions."""
+    factors, addends = np.random.default_rng(6).integers(1 << 63, size=(2, count, 1), dtype=np.uint64)
+    return factors * np.uint64(2) + np.uint64(1), addends
 
 
 def split_words(text: str | None) -> list[bytes]:
@@ -64,22 +94,24 @@ def shingles(words: list[bytes]) -> np.ndarray:
     return np.unique(mixed * WORD_FACTORS[0])
 
 
-def minima(hashes: np.ndarray) -> np.ndarray:
+def minima(hashes: np.ndarray, functions: int) -> np.ndarray:
     """The smallest value of each universal hash function over a set, in 32 bits."""
-    least = np.full(len(FACTORS), 0xFFFFFFFF, np.uint64)
+    factors, addends = hash_functions(functions)
+    least = np.full(functions, 0xFFFFFFFF, np.uint64)
     for start in range(0, len(hashes), 2048):
-        values = hashes[start : start + 2048] * FACTORS + ADDENDS
+        values = hashes[start : start + 2048] * factors + addends
         np.minimum(least, values.min(1) >> np.uint64(32), out=least)
     return least.astype("<u4")
 
 
-def signature(text: str | None) -> dict:
+def signature(text: str | None, similarity: float) -> dict:
     words = split_words(text)
     if not words:
         return {"n_shingles": 0, "content": None, "minima": None, "bands": []}
     found = shingles(words)
-    least = minima(found)
-    bands = [xxhash.xxh3_64_intdigest(band.tobytes(), seed=i) for i, band in enumerate(least.reshape(BANDS, ROWS))]
+    shape = band_shape(similarity)
+    least = minima(found, shape[0] * shape[1])
+    bands = [xxhash.xxh3_64_intdigest(band.tobytes(), seed=i) for i, band in enumerate(least.reshape(shape))]
     return {
         "n_shingles": len(found),
         "content": xxhash.xxh3_128_digest(b" ".join(words)),
@@ -106,7 +138,9 @@ def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
     return common
 
 
-def find_links(ids: np.ndarray, texts: list[str], minima: np.ndarray, compare: np.ndarray) -> list[tuple[int, int]]:
+def find_links(
+    ids: np.ndarray, texts: list[str], minima: np.ndarray, compare: np.ndarray, similarity: float
+) -> list[tuple[int, int]]:
     """Links that join all similar documents among those that ``compare`` (a square of booleans) pairs up.
 
     Linked documents are joined to the smallest id among them, not each to each.
@@ -114,7 +148,7 @@ def find_links(ids: np.ndarray, texts: list[str], minima: np.ndarray, compare: n
     agreement = np.zeros(compare.shape, np.int32)
     for column in minima.T:
         agreement += column[:, None] == column
-    compare = compare & (agreement >= LEAST_AGREEMENT * minima.shape[1])
+    compare = compare & (agreement >= least_agreement(similarity, minima.shape[1]) * minima.shape[1])
     np.fill_diagonal(compare, False)
     near = np.flatnonzero(compare.any(0) | compare.any(1))
     if not len(near):
@@ -122,7 +156,9 @@ def find_links(ids: np.ndarray, texts: list[str], minima: np.ndarray, compare: n
     near = near[np.argsort(ids[near], kind="stable")]
     sets = [shingles(split_words(texts[i])) for i in near]
     common, sizes = common_shingles(sets), np.array([len(s) for s in sets])
-    linked = 100 * common >= SIMILARITY_PERCENT * (sizes[:, None] + sizes - common)
+    limit = Fraction(similarity).limit_denominator(10_000)  # a float would miss some pairs right at the limit
+    common = common.astype(np.int64)
+    linked = limit.denominator * common >= limit.numerator * (sizes[:, None] + sizes - common)
     linked &= (compare | compare.T)[np.ix_(near, near)]
     np.fill_diagonal(linked, True)
     label, before = np.arange(len(near)), None
@@ -131,18 +167,21 @@ def find_links(ids: np.ndarray, texts: list[str], minima: np.ndarray, compare: n
     return [(int(a), int(b)) for a, b in zip(ids[near], ids[near[label]]) if a != b]
 
 
-def _compare_block(rows: pa.Table) -> pa.Table:
+def _compare_block(rows: pa.Table, similarity: float) -> pa.Table:
     """Links within one group of rows: documents marked ``left`` against those marked ``right``."""
     column = lambda name: rows.column(name).to_numpy()
     minima = np.array([np.frombuffer(m, np.uint8) for m in rows.column("minima").to_pylist()])
     compare = column("left").astype(bool)[:, None] & column("right").astype(bool)
-    links = find_links(column("doc"), rows.column("text").to_pylist(), minima, compare)
+    links = find_links(column("doc"), rows.column("text").to_pylist(), minima, compare, similarity)
     a, b = zip(*links) if links else ((), ())
     return pa.table({"node": pa.array(a, pa.int64()), "other": pa.array(b, pa.int64())})
 
 
-def _links(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).applyInArrow(_compare_block, "node bigint, other bigint")
+def _links(rows: DataFrame, similarity: float, *keys: str) -> DataFrame:
+    def compare(block: pa.Table) -> pa.Table:
+        return _compare_block(block, similarity)
+
+    return rows.groupBy(*keys).applyInArrow(compare, "node bigint, other bigint")
 
 
 def _block(doc: str, blocks: Column) -> Column:
@@ -162,7 +201,7 @@ def candidate_groups(distinct: DataFrame) -> DataFrame:
     return groups.union(groups.select("group", "group").distinct())
 
 
-def similar_documents(documents: DataFrame, distinct: DataFrame, doc_id: str, text: str) -> DataFrame:
+def similar_documents(documents: DataFrame, distinct: DataFrame, doc_id: str, text: str, similarity: float) -> DataFrame:
     """Links (``node``, ``other``) that join all similar documents of ``distinct``."""
     groups = candidate_groups(distinct)
     sizes = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
@@ -172,7 +211,7 @@ def similar_documents(documents: DataFrame, distinct: DataFrame, doc_id: str, te
 
     own = F.when(F.col("doc") == F.col("group"), _numbers(F.col("blocks"))).otherwise(F.array(_block("doc", F.col("blocks"))))
     all_sides = members.select("*", F.explode(own).alias("block"), F.lit(True).alias("left"), F.lit(True).alias("right"))
-    within = stored(_links(all_sides, "group", "block"), "links")
+    within = stored(_links(all_sides, similarity, "group", "block"), "links")
 
     large = members.where("blocks > 1")
     apart = large.join(connected_components(within), F.col("doc") == F.col("node"), "left").where(
@@ -188,7 +227,7 @@ def similar_documents(documents: DataFrame, distinct: DataFrame, doc_id: str, te
         "group", "doc", "minima", "text", F.explode(_numbers(F.col("apart_blocks"))).alias("apart_block"),
         _block("doc", F.col("blocks")).alias("block"), F.lit(False).alias("left"), F.lit(True).alias("right"),
     )
-    return within.union(_links(left.union(right), "group", "apart_block", "block"))
+    return within.union(_links(left.union(right), similarity, "group", "apart_block", "block"))
 
 
 def add_duplicate_groups(
@@ -197,19 +236,22 @@ def add_duplicate_groups(
     component: str = "component_id",
     doc_id: str = "doc_id",
     text: str = "text",
+    similarity: float = SIMILARITY,
 ) -> DataFrame:
     """``doc_id`` with the size of its shingle set and the smallest id among all documents linked to it.
 
     Two documents are linked if their sets of five-word shingles have a Jaccard
-    similarity of at least 0.85; links carry on from document to document. Texts
+    similarity of at least ``similarity``; links carry on from document to document. Texts
     without words have an empty set and are linked with nothing. Rows without an id
     are their own group, with a null ``component``. One row for each row of
     ``documents``; rows with the same id must have the same text.
     """
+    if not 0 < similarity <= 1:
+        raise ValueError(f"similarity must be above 0 and at most 1, not {similarity}")
 
     @arrow_udf(SIGNATURE)
     def sign(texts: pa.Array) -> pa.Array:
-        return pa.array((signature(t.as_py()) for t in texts), SIGNATURE_ARROW)
+        return pa.array((signature(t.as_py(), similarity) for t in texts), SIGNATURE_ARROW)
 
     signed = documents.select(F.col(doc_id).cast("bigint").alias("doc"), sign(F.col(text)).alias("signature"))
     signed = stored(signed.select("doc", "signature.*"), "signatures")
@@ -217,7 +259,7 @@ def add_duplicate_groups(
         F.min("doc").alias("doc"), F.first("minima").alias("minima"), F.first("bands").alias("bands")
     )
     distinct = stored(distinct, "distinct-texts")
-    components = connected_components(similar_documents(documents, distinct, doc_id, text))
+    components = connected_components(similar_documents(documents, distinct, doc_id, text, similarity))
     of_text = distinct.select("content", F.col("doc").alias("node")).join(components, "node", "left")
     of_text = of_text.select("content", F.coalesce("component", "node").alias("component"))
     return signed.join(of_text, "content", "left").select(
@@ -225,9 +267,11 @@ def add_duplicate_groups(
     )
 
 
-def drop_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY
+) -> DataFrame:
     """``documents`` without those that are linked to a smaller id; all else stays as it is."""
-    groups = add_duplicate_groups(documents, doc_id=doc_id, text=text)
+    groups = add_duplicate_groups(documents, doc_id=doc_id, text=text, similarity=similarity)
     key = free_name(documents, "duplicate")
     later = groups.where(F.col("component_id") < F.col(doc_id)).select(F.col(doc_id).alias(key)).distinct()
     return documents.join(later, F.col(doc_id) == F.col(key), "left_anti")

@@ -30,11 +30,11 @@ def word_sets(texts):
     return {d: shingles(t) for d, t in texts.items()}
 
 
-def brute_groups(texts):
+def brute_groups(texts, percent):
     sets = word_sets(texts)
     links = [
         (a, b) for a in sets for b in sets
-        if a < b and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])
+        if a < b and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
     ]
     return smallest_reachable(texts, links)
 
@@ -66,12 +66,12 @@ def texts():
     return dict(enumerate(rows))
 
 
-@pytest.mark.parametrize("block", [200, 16])
-def test_groups_equal_all_pairs(spark, texts, block, monkeypatch):
+@pytest.mark.parametrize("block, percent", [(200, 85), (16, 85), (200, 80), (16, 80)])
+def test_groups_equal_all_pairs(spark, texts, block, percent, monkeypatch):
     monkeypatch.setattr(nd, "BLOCK", block)
     documents = spark.createDataFrame([(d, t, 0) for d, t in texts.items()], "doc_id long, text string, node int")
-    found = {r.doc_id: r for r in nd.add_duplicate_groups(documents).collect()}
-    assert {d: r.component_id for d, r in found.items()} == brute_groups(texts)
+    found = {r.doc_id: r for r in nd.add_duplicate_groups(documents, similarity=percent / 100).collect()}
+    assert {d: r.component_id for d, r in found.items()} == brute_groups(texts, percent)
     assert {d: r.n_shingles for d, r in found.items()} == {d: len(s) for d, s in word_sets(texts).items()}
 
 
@@ -82,3 +82,17 @@ def test_one_document_of_each_group_stays(spark):
     assert left.columns == documents.columns
     assert sorted(r.doc_id or 0 for r in left.collect()) == [0, 1, 2, 2, 4]
     assert nd.drop_near_duplicates(documents.limit(0)).count() == 0
+
+
+def test_copies_at_the_limit_go(spark):
+    words = [f"w{i}" for i in range(49)]  # 45 shingles; with the last 5 words changed, 40 of 50 are shared
+    documents = spark.createDataFrame([(1, " ".join(words)), (2, " ".join([*words[:44], *"abcde"]))], "doc_id long, text string")
+    assert [r.doc_id for r in nd.drop_near_duplicates(documents).collect()] == [1]
+    assert nd.drop_near_duplicates(documents, similarity=0.85).count() == 2
+
+
+@pytest.mark.parametrize("similarity", [0.05, 0.5, 0.8, 0.85, 0.95, 1.0])
+def test_bands_find_pairs_at_the_limit(similarity):
+    bands, rows = nd.band_shape(similarity)
+    assert (1 - similarity**rows) ** bands <= nd.MISSED
+    assert rows == 1 or bands * rows <= nd.FUNCTIONS
