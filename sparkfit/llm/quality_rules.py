@@ -3,7 +3,7 @@
 Fixed rules reject texts that are too short or repeat themselves. For the other
 measures, quantile sketches per language and source say what is usual there, and
 only texts far outside of it go. Sketches merge, so a source with few documents
-borrows the threshold of its language, and a rare language that of all documents.
+leans on the threshold of its language, and a rare language on that of all documents.
 """
 
 import numpy as np
@@ -18,12 +18,13 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"
 
-# A group needs so many measured documents for a threshold of its own.
+# From so many measured documents on, a group's threshold is all its own; with fewer, it is so in proportion.
 MIN_GROUP = 200
 
-# A threshold lies this many times the range from the median to the upper quartile above that quartile,
-# and at least at the measure's floor, below which a text is never an outlier.
-SPREADS = 6.0
+# A threshold lies this many times the range from the median to the nearer quartile above the median. Unusual
+# texts do not move it as long as they are less than half of a group. It is at least twice the median and at
+# least the measure's floor, below which a text is never an outlier.
+SPREADS = 7.0
 FLOORS = {"symbols_per_char": 0.05, "chars_per_word": 10.0, "repeated_lines_per_word": 0.05}
 
 MEASURES = "struct<n_words: bigint, word_chars: bigint, n_symbols: bigint, n_dup_lines: bigint, n_repeat_words: bigint>"
@@ -88,8 +89,9 @@ def _rates(measures: Column) -> dict[str, Column]:
 
 def _thresholds(sketched: DataFrame) -> list[Column]:
     def limit(rate: str) -> Column:
-        middle, upper = (F.kll_sketch_get_quantile_double(rate, F.lit(q)) for q in (0.5, 0.75))
-        return F.greatest(upper + SPREADS * (upper - middle), F.lit(FLOORS[rate])).alias(f"most_{rate}")
+        lower, middle, upper = (F.kll_sketch_get_quantile_double(rate, F.lit(q)) for q in (0.25, 0.5, 0.75))
+        spread = F.least(middle - lower, upper - middle)
+        return F.greatest(middle + SPREADS * spread, 2 * middle, F.lit(FLOORS[rate])).alias(f"most_{rate}")
 
     return [limit(rate) for rate in FLOORS]
 
@@ -119,12 +121,14 @@ def group_thresholds(measured: DataFrame, measures: str, lang: str = "lang", sou
         .join(of_lang.alias("of_lang"), F.col("own.lang").eqNullSafe(F.col("of_lang.lang")))
         .join(F.broadcast(of_all).alias("of_all"))  # a single row
     )
-    choose = lambda name: (
-        F.when(F.col("own.n") >= MIN_GROUP, F.col(f"own.{name}"))
-        .when(F.col("of_lang.n") >= MIN_GROUP, F.col(f"of_lang.{name}"))
-        .otherwise(F.col(f"of_all.{name}"))
-    )
-    return joined.select("own.lang", "own.source", *[choose(name).alias(name) for name in limits])
+
+    def blend(level: str, name: str, wider: Column) -> Column:
+        weight = F.least(F.col(f"{level}.n") / MIN_GROUP, F.lit(1.0))
+        # A group without a value for a measure has no limit of its own.
+        return F.coalesce(weight * F.col(f"{level}.{name}") + (1 - weight) * wider, wider)
+
+    blended = [blend("own", name, blend("of_lang", name, F.col(f"of_all.{name}"))).alias(name) for name in limits]
+    return joined.select("own.lang", "own.source", *blended)
 
 
 def judge_quality(
