@@ -104,6 +104,28 @@ def test_search_beats_best_fit():
     assert bins_in(complete_bins(counts)) == 2
 
 
+def test_search_finds_the_smallest_plan():
+    counts = np.bincount([1124, 812, 812, 424, 336, 308, 280], minlength=2049)  # 1124+336+308+280 and 812+812+424
+    assert bins_in(complete_bins(counts)) == 2
+
+
+def fewest_bins(lengths, capacity):
+    """By trying all ways to put each piece into an open or a new bin."""
+    states = {()}
+    for length in sorted(lengths, reverse=True):
+        states = {
+            tuple(sorted(r for r in [*rooms[:i], rooms[i] - length, *rooms[i + 1 :]] if r < capacity))
+            for used in states for rooms in [(*used, capacity)] for i in range(len(rooms)) if rooms[i] >= length
+        }
+    return min(map(len, states))
+
+
+@pytest.mark.parametrize("seed", range(60))
+def test_small_plans_are_smallest(seed):
+    lengths = np.random.default_rng(seed).integers(4, 24, 9).tolist()
+    assert bins_in(complete_bins(np.bincount(lengths, minlength=41))) == fewest_bins(lengths, 40)
+
+
 def test_packed_pieces_fill_sequences_without_gaps(documents, tokenizer):
     pieces = cut_documents(documents, tokenizer, end_id=0, capacity=64)
     packed = pack_sequences(pieces, capacity=64).collect()
