@@ -103,9 +103,9 @@ def suffix_statistics(labelled: DataFrame) -> DataFrame:
 def fit_trees(labelled: DataFrame, sample: int = SAMPLE, seed: int = 7) -> GBTClassificationModel | None:
     """Boosted trees for the rows ``url, host, path, suffix_blocked, blocked``; none if all labels are equal.
 
-    At most ``sample`` rows are used, chosen by a hash of the URL.
+    At most ``sample`` distinct URLs are used, chosen by a hash.
     """
-    chosen = labelled.orderBy(F.xxhash64(F.lit(seed), "url"), "url").limit(sample)
+    chosen = labelled.distinct().orderBy(F.xxhash64(F.lit(seed), "url"), "url").limit(sample)
     rows = stored(_assemble(chosen).select("features", F.col("blocked").cast("double").alias("label")), "labelled-urls")
     if rows.select("label").distinct().count() < 2:
         return None

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sparkfit.llm.jobs import URL_RULES
 from sparkfit.llm.quality_classifier import add_grades, fit_ordinal, train_grader
-from sparkfit.llm.url_filter import judge_urls
+from sparkfit.llm.url_filter import fit_trees, judge_urls
 
 
 def split_by_hand(url):
@@ -63,6 +63,12 @@ def test_trees_learn_the_form_of_blocked_urls(spark):
     assert judged.where("wanted = verdict").count() >= 90
 
 
+def test_copies_of_a_url_do_not_fill_the_sample(spark):
+    rows = [(f"https://h{i}.test/{'x' * i}", f"h{i}.test", "/" + "x" * i, 0.5, i % 2 == 0) for i in range(30)]
+    copies = spark.createDataFrame([r for r in rows for _ in range(40)], "url string, host string, path string, suffix_blocked double, blocked boolean")
+    assert fit_trees(copies, sample=30) is not None
+
+
 def test_ordinal_model_recovers_thresholds():
     rng = np.random.default_rng(1)
     x = rng.normal(size=20_000)
