@@ -195,8 +195,7 @@ def group_examples_by_dataset(spark: SparkSession, base: str) -> DataFrame:
     """Current examples grouped by dataset, members ordered by ``example_id``.
 
     Each group becomes one row holding all its members, so a group must fit in
-    one task's memory; use :func:`sparkfit.operators.indexing.zip_with_index`
-    with ``by=['dataset']`` for the same order as rows.
+    one task's memory; :func:`list_examples_by_dataset` gives the same order as rows.
     """
     cur = latest_versions(read_table(spark, base, "examples"))
     return cur.groupBy("dataset").agg(
@@ -205,6 +204,15 @@ def group_examples_by_dataset(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def list_examples_by_dataset(spark: SparkSession, base: str) -> DataFrame:
+    """Current examples with their 0-based ``position`` in their dataset, by ``example_id``.
+
+    One row for each example, so a dataset may be of any size.
+    """
+    cur = latest_versions(read_table(spark, base, "examples")).select("dataset", "example_id", "target")
+    return zip_with_index(cur, ["example_id"], "position", by=["dataset"]).select("dataset", "position", "example_id", "target")
+
+
 def sort_examples_by_target(spark: SparkSession, base: str, dataset: str = DEFAULT_DATASET) -> DataFrame:
     """A dataset's clean examples ranked by absolute target, largest first, ties by ``example_id``."""
     cl = clean(spark, base, dataset).select("example_id", "target")

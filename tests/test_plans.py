@@ -28,6 +28,13 @@ def test_least_squares_matches_numpy(spark, base):
         assert fits[ds]["cost"] == pytest.approx(float(np.sum((x @ w - y) ** 2) / (2 * len(sub))), rel=1e-6)
 
 
+def test_listed_examples_equal_grouped_ones(spark, base):
+    grouped = examples.group_examples_by_dataset(spark, base).collect()
+    wanted = [repr((g["dataset"], i, *m)) for g in grouped for i, m in enumerate(g["members"])]  # NaN equals NaN as text
+    listed = [repr(tuple(r)) for r in examples.list_examples_by_dataset(spark, base).collect()]
+    assert sorted(listed) == sorted(wanted)
+
+
 def test_fit_quality_laws(spark, base):
     rows = training.fit_quality_check(spark, base).collect()
     half_variance = half_target_variance(spark, base)
