@@ -6,18 +6,24 @@ default the one that the environment variable ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkfit.llm.cell_clustering import cluster_vectors
 from sparkfit.llm.decontamination import find_benchmark_hits
+from sparkfit.llm.frames import stored
 from sparkfit.llm.line_dedup import add_repeated_lines, kept_text, split_lines
+from sparkfit.llm.main_text import add_main_text, train_extractor
 from sparkfit.llm.near_duplicates import add_duplicate_groups
 from sparkfit.llm.packing import cut_documents, pack_sequences
+from sparkfit.llm.page_layouts import labelled_pages
 from sparkfit.llm.quality_classifier import add_grades, train_grader
 from sparkfit.llm.quality_rules import fails_fixed_rules, judge_quality
+from sparkfit.llm.ranked_search import rank_documents
 from sparkfit.llm.secrets import add_secret_spans
 from sparkfit.llm.token_counts import add_token_counts
 from sparkfit.llm.token_files import read_token_files, write_token_files
@@ -54,8 +60,7 @@ def token_files(spark: SparkSession, tables: str, tokenizers: str | None = None)
     """Store all documents as token ids and report, from the files, where each one stands."""
     path = f"{checkpoint_root(spark).rstrip('/')}/token-files-{uuid.uuid4().hex}"
     write_token_files(_texts(spark, tables), path, _tokenizer("word_bpe_49k.json", tokenizers), end_id=2)
-    stored = read_token_files(spark, path)
-    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
@@ -131,3 +136,26 @@ def token_counts(spark: SparkSession, tables: str, tokenizers: str | None = None
     counted = add_token_counts(_texts(spark, tables), _tokenizer("byte_bpe_50k.json", tokenizers), "n_tokens")
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
     return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """The cluster of each embedding among 16, its squared distance, and how spread out the clusters are."""
+    labels, centroids = cluster_vectors(read_table(spark, tables, "embeddings"), k=16, rounds=3, size=64)
+    labels = stored(labels, "clusters")
+    spread = dict(labels.groupBy("cluster").agg(F.sum("distance")).collect())
+    digest = lambda c: hashlib.sha256(",".join(map(str, centroids[c])).encode()).hexdigest()
+    rows = [(c, inertia, sum(spread.values()), digest(c)) for c, inertia in spread.items()]
+    clusters = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return labels.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", *clusters.columns[1:])
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The article on each web page, without the menus, adverts, comments and other parts around it."""
+    pages = read_table(spark, tables, "pages").select("page_id", "url", "html")
+    extracted = add_main_text(pages, train_extractor(labelled_pages()), "text")
+    return extracted.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
+def ranked_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 documents that best match each benchmark item."""
+    return rank_documents(_texts(spark, tables), read_table(spark, tables, "benchmark"), k=20)
