@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import LongType
 
-from sparkfit.llm.tokens import PartCache, latin_pre_token, load_tokenizer, pre_tokens
+from sparkfit.llm.tokens import EndMarks, PartCache, latin_pre_token, load_tokenizer, part_text, pre_tokens
 
 
 def whole_tokens(path: str) -> frozenset[str]:
@@ -29,13 +29,15 @@ def part_counter(path: str, whole: frozenset[str]) -> PartCache:
     pre_token = latin_pre_token(tokenizer)
 
     def count(part: str) -> int:
-        if any(s in part for s in special):
-            return len(tokenizer.encode(part, add_special_tokens=False).ids)
         word = pre_token(part)
-        words = pre_tokens(tokenizer, part) if word is None else [word]
+        if word is None:
+            text = part_text(part)
+            if any(s in text for s in special):
+                return len(tokenizer.encode(text, add_special_tokens=False).ids)
+        words = pre_tokens(tokenizer, text) if word is None else [word]
         return sum(1 if w in whole else len(tokenizer.model.tokenize(w)) for w in words)
 
-    return PartCache(count)
+    return PartCache(count, EndMarks(tokenizer))
 
 
 _counters: dict[str, PartCache] = {}

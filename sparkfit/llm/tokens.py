@@ -10,6 +10,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+import string
 from array import array
 from collections.abc import Callable, Iterator
 
@@ -51,7 +52,7 @@ def part_text(part: str) -> str:
 
 
 class PartCache:
-    """Values of text parts, where the value of joined parts is the sum of theirs.
+    """Values of text parts, as ``compute`` gives them; the value of joined parts is the sum of theirs.
 
     A part is kept from its second occurrence on, as most parts occur only once. Once
     ``limit`` parts are known, further ones are computed each time they occur.
@@ -59,24 +60,26 @@ class PartCache:
     parts are new, learning starts again.
     """
 
-    def __init__(self, compute: Callable[[str], object], limit: int = CACHED_PARTS):
-        self.compute, self.limit, self.known = compute, limit, {}
+    def __init__(self, compute: Callable[[str], object], marks: "EndMarks | None" = None, limit: int = CACHED_PARTS):
+        self.compute, self.marks, self.limit, self.known = compute, marks, limit, {}
         self.asked = self.missed = 0
         self.seen = bytearray(SEEN_SLOTS)
-        self.ends = {end: compute(end) for end in ",."}
 
     def _value(self, part: str):
-        """The value of one part; a comma or full stop after a letter is a pre-token of its own."""
         value = self.known.get(part)
-        if value is None:
-            if part[-1:] in self.ends and part[-2:-1].isalpha():
-                value = self._value(part[:-1]) + self.ends[part[-1]]
-            else:
-                value = self.compute(part_text(part))
-            slot = hash(part) % SEEN_SLOTS
-            if self.seen[slot] and len(self.known) < self.limit:
-                self.known[part] = value
-            self.seen[slot] = 1
+        return self._new_value(part) if value is None else value
+
+    def _new_value(self, part: str):
+        """The value of an unknown part; marks at its end are looked up apart where the tokenizer parts them too."""
+        word = part.rstrip(self.marks.marks) if self.marks else part
+        if len(word) < len(part) and self.marks.stand_apart(word[-1:]):
+            value = self._value(word) + self._value(START + part[len(word) :])
+        else:
+            value = self.compute(part)
+        slot = hash(part) % SEEN_SLOTS
+        if self.seen[slot] and len(self.known) < self.limit:
+            self.known[part] = value
+        self.seen[slot] = 1
         return value
 
     def values(self, text: str) -> Iterator[list]:
@@ -115,8 +118,30 @@ def pre_tokens(tokenizer, text: str) -> list[str]:
     return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
 
+class EndMarks:
+    """ASCII punctuation that is a pre-token of its own behind a word.
+
+    An apostrophe may begin an ending, and marks in special tokens may belong to one;
+    both are left out.
+    """
+
+    def __init__(self, tokenizer):
+        special = "'" + "".join(t.content for t in tokenizer.get_added_tokens_decoder().values())
+        self.marks = "".join(c for c in string.punctuation if c not in special)
+        self.tokenizer, self.tried = tokenizer, {}
+
+    def stand_apart(self, last: str) -> bool:
+        """Whether marks part from the character ``last``: not if it ends with a combining mark once normalised."""
+        if not last.isalpha():
+            return False
+        if last not in self.tried:
+            alone, together = (pre_tokens(self.tokenizer, last + end) for end in ("", ","))
+            self.tried[last] = together == [*alone, *pre_tokens(self.tokenizer, ",")]
+        return self.tried[last]
+
+
 def latin_pre_token(tokenizer) -> Callable[[str], str | None]:
-    """A quick way to the pre-token of a space and a Latin word; it gives None for any other text.
+    """A quick way to the pre-token of a part that is a Latin word; it gives None for any other part.
 
     Such a word is always one pre-token of a byte-level tokenizer. Whether that keeps
     the space and capitals is tried out once.
@@ -124,11 +149,13 @@ def latin_pre_token(tokenizer) -> Callable[[str], str | None]:
     lead = pre_tokens(tokenizer, " a")[0][:-1]
     lower = pre_tokens(tokenizer, " A")[0].endswith("a")
 
-    def pre_token(text: str) -> str | None:
-        word = text[1:].lower() if lower else text[1:]
-        if not text.startswith(" ") or not word.isalpha() or max(word) > LAST_LATIN:
+    def pre_token(part: str) -> str | None:
+        word = part.lower() if lower else part
+        if not word.isalpha():
             return None
-        return lead + (word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS))
+        if word.isascii():
+            return lead + word
+        return None if max(word) > LAST_LATIN else lead + word.encode().decode("latin-1").translate(BYTE_LETTERS)
 
     return pre_token
 
@@ -138,12 +165,13 @@ def id_cache(path: str) -> PartCache:
     tokenizer = load_tokenizer(path)
     pre_token, merge = latin_pre_token(tokenizer), tokenizer.model.tokenize
 
-    def encode(text: str) -> bytes:
-        word = pre_token(text)
-        ids = tokenizer.encode(text, add_special_tokens=False).ids if word is None else [t.id for t in merge(word)]
-        return array("I", ids).tobytes()
+    def encode(part: str) -> bytes:
+        word = pre_token(part)
+        if word is None:
+            return array("I", tokenizer.encode(part_text(part), add_special_tokens=False).ids).tobytes()
+        return array("I", [t.id for t in merge(word)]).tobytes()
 
-    return PartCache(encode)
+    return PartCache(encode, EndMarks(tokenizer))
 
 
 def encode_text(path: str, text: str | None) -> bytes:

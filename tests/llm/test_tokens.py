@@ -1,5 +1,6 @@
 """Token ids, counts, files and packing against the tokenizers library on whole texts."""
 
+import itertools
 import os
 import zlib
 
@@ -12,7 +13,7 @@ from sparkfit.llm.bin_completion import best_fit, bins_in, complete_bins, least_
 from sparkfit.llm.packing import cut_documents, pack_sequences
 from sparkfit.llm.token_counts import add_token_counts
 from sparkfit.llm.token_files import pack_ids, read_token_files, unpack_ids, write_token_files
-from sparkfit.llm.tokens import PartCache, encode_text, load_tokenizer, split_parts
+from sparkfit.llm.tokens import PartCache, encode_text, load_tokenizer, part_text, split_parts
 
 TEXTS = [
     None, "", " ", "  a", "a  b", "a\n  b", "a \n\n b ", "a   ", "x<|endoftext|> y  <|endoftext|>", "a\x1cb \x1c c",
@@ -46,8 +47,15 @@ def test_latin_letters_equal_the_library(tokenizer):
     assert np.frombuffer(encode_text(tokenizer, text), "<u4").tolist() == ids_of(tokenizer, text)
 
 
+def test_marks_behind_every_letter_equal_the_library(tokenizer):
+    letters = [chr(c) for c in range(0x41, 0x30000) if chr(c).isalpha()]
+    for first in range(0, len(letters), 20_000):
+        text = " ".join(letter + end for letter, end in zip(letters[first : first + 20_000], itertools.cycle([",", "!#", "."])))
+        assert np.frombuffer(encode_text(tokenizer, text), "<u4").tolist() == ids_of(tokenizer, text)
+
+
 def test_full_cache_changes_nothing():
-    cache = PartCache(lambda part: [part], limit=3)
+    cache = PartCache(lambda part: [part_text(part)], limit=3)
     texts = ["a b, c d. a b,", "e f g h", "a, b c d", "a b c d"] * 3
     assert ["".join(sum(sum(map(list, cache.values(t)), []), [])) for t in texts] == texts
 
