@@ -50,6 +50,23 @@ def latest_versions(examples: DataFrame, key: str = "example_id", order=("ingest
     )
 
 
+def undisputed_versions(examples: DataFrame) -> DataFrame:
+    """The latest version of every example, without those whose latest rows contradict each other.
+
+    Equal rows count once. Rows contradict if they tie on ``ingested_at`` and ``batch_id`` and
+    differ elsewhere; such examples are left out.
+    """
+    digest = F.xxhash64(*examples.columns)
+    latest = lambda value: F.max(F.struct("ingested_at", "batch_id", value))
+    rest = F.struct(*[c for c in examples.columns if c != "example_id"])
+    versions = examples.withColumn("_digest", digest).groupBy("example_id").agg(
+        F.max(F.struct("ingested_at", "batch_id", F.col("_digest").alias("digest"), rest.alias("row"))).alias("_v"),
+        latest(F.bitwise_not("_digest").alias("digest")).alias("_other"),
+    )
+    agreed = versions.where(F.col("_v.digest") == F.bitwise_not("_other.digest"))
+    return agreed.select("example_id", "_v.row.*").select(*examples.columns)
+
+
 def spec_widths(specs: DataFrame) -> DataFrame:
     """``(dataset, n_features)`` from the declared dataset schemas, marked for broadcast."""
     return bounded_broadcast(specs.select("dataset", "n_features"))

@@ -117,16 +117,15 @@ def _partition_r(width_col: str, key_cols: list[str]):
                 feats = np.vstack(grp["features"].to_numpy()).astype(float).reshape(len(grp), width - 1)
                 m = np.column_stack([np.ones(len(grp)), feats, grp["target"].to_numpy(dtype=float)])
                 prev = acc.get(key)
+                rows, total = len(grp), float(grp["target"].sum())
                 if prev is not None:
                     m = np.vstack([prev[0], m])
-                    rows = prev[1] + len(grp)
-                else:
-                    rows = len(grp)
-                acc[key] = (np.linalg.qr(m, mode="r"), rows)
+                    rows, total = rows + prev[1], total + prev[2]
+                acc[key] = (np.linalg.qr(m, mode="r"), rows, total)
         out = []
-        for key, (r, rows) in acc.items():
+        for key, (r, rows, total) in acc.items():
             rec = dict(zip(key_cols, key))
-            rec.update(r=r.ravel().tolist(), r_rows=int(r.shape[0]), cols=int(r.shape[1]), rows=rows)
+            rec.update(r=r.ravel().tolist(), cols=int(r.shape[1]), rows=rows, total=total)
             out.append(rec)
         if out:
             yield pd.DataFrame(out)
@@ -134,40 +133,92 @@ def _partition_r(width_col: str, key_cols: list[str]):
     return run
 
 
+# Below this share of the largest, a singular value of the scaled columns counts as zero.
+RANK_TOLERANCE = 1e-10
+
+
+def _stacked(pdf: pd.DataFrame) -> np.ndarray:
+    """The R factor of all rows behind the R factors in ``pdf``."""
+    cols = int(pdf["cols"].iloc[0])
+    return np.linalg.qr(np.vstack([np.asarray(r, float).reshape(-1, cols) for r in pdf["r"]]), mode="r")
+
+
+def _solve_r(r: np.ndarray) -> tuple[list[float], bool]:
+    """Weights with the least squared error, of the smallest norm if there are several; whether they are the only ones."""
+    d = r.shape[1] - 1
+    rr = np.zeros((d, d))
+    z = np.zeros(d)
+    k = min(r.shape[0], d)
+    rr[:k, :] = r[:k, :d]
+    z[:k] = r[:k, d]
+    w, *_ = np.linalg.lstsq(rr, z, rcond=1e-12)
+    sizes = np.linalg.norm(rr, axis=0)
+    unique = bool(sizes.all()) and np.linalg.svd(rr / sizes, compute_uv=False).min() > RANK_TOLERANCE
+    return w.tolist(), bool(unique)
+
+
 def _merge_r(key_cols: list[str]):
     """An ``applyInPandas`` function: stack a key's R factors and solve the least-squares problem."""
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        cols = int(pdf["cols"].iloc[0])
-        blocks = [np.asarray(r, dtype=float).reshape(int(k), cols) for r, k in zip(pdf["r"], pdf["r_rows"])]
-        r = np.linalg.qr(np.vstack(blocks), mode="r")
-        d = cols - 1
-        rr = np.zeros((d, d))
-        z = np.zeros(d)
-        k = min(r.shape[0], d)
-        rr[:k, :] = r[:k, :d]
-        z[:k] = r[:k, d]
-        w, *_ = np.linalg.lstsq(rr, z, rcond=1e-12)
+        weights, unique = _solve_r(_stacked(pdf))
         rec = {c: pdf[c].iloc[0] for c in key_cols}
-        rec.update(n=int(pdf["rows"].sum()), weights=w.tolist())
+        rec.update(n=int(pdf["rows"].sum()), weights=weights, unique=unique)
         return pd.DataFrame([rec])
 
     return run
 
 
+def _earlier_fits(key_cols: list[str], step: str):
+    """An ``applyInPandas`` function: for each step of a key, the fit to all rows of earlier steps."""
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        out, so_far, rows, total = [], None, 0, 0.0
+        for value, part in pdf.groupby(step, sort=True):
+            weights, unique = _solve_r(so_far) if rows else (None, False)
+            rec = {c: pdf[c].iloc[0] for c in key_cols}
+            rec.update(n=rows, weights=weights if unique else None, mean=total / rows if rows else None)
+            out.append({**rec, step: value})
+            own = _stacked(part)
+            so_far = own if so_far is None else np.linalg.qr(np.vstack([so_far, own]), mode="r")
+            rows += int(part["rows"].sum())
+            total += float(part["total"].sum())
+        return pd.DataFrame(out)
+
+    return run
+
+
+def _factors(df: DataFrame, by: list[str], width_col: str) -> tuple[DataFrame, str]:
+    """Per partition and group the R factor of ``[X | y]`` and the sum of targets, and the group columns' types."""
+    key_types = ", ".join(f"{c} {df.schema[c].dataType.simpleString()}" for c in by)
+    schema = f"{key_types}, r array<double>, cols int, rows long, total double"
+    return df.select(*by, width_col, "features", "target").mapInPandas(_partition_r(width_col, by), schema), key_types
+
+
 def least_squares(df: DataFrame, by: Sequence[str], width_col: str = "width") -> DataFrame:
-    """Exact least-squares weights per group: ``(by..., n, weights)``.
+    """Exact least-squares weights per group: ``(by..., n, weights, unique)``.
 
     ``df`` holds ``features`` (finite, ``width - 1`` wide), ``target`` and the
     ``width_col`` of its group. Each partition reduces its rows to the R factor
     of a QR decomposition of ``[X | y]`` (``width + 1`` rows per group and
     partition), so only those small factors are shuffled; stacking and
     re-factoring them per group gives the same R as one QR of all rows. Where
-    several minimisers exist the one of smallest norm is returned.
+    several minimisers exist the one of smallest norm is returned, and
+    ``unique`` is false.
     """
     by = list(by)
-    key_types = ", ".join(f"{c} {df.schema[c].dataType.simpleString()}" for c in by)
-    part_schema = f"{key_types}, r array<double>, r_rows int, cols int, rows long"
-    partial = df.select(*by, width_col, "features", "target").mapInPandas(_partition_r(width_col, by), part_schema)
-    out_schema = f"{key_types}, n long, weights array<double>"
-    return partial.groupBy(*by).applyInPandas(_merge_r(by), out_schema)
+    partial, key_types = _factors(df, by, width_col)
+    return partial.groupBy(*by).applyInPandas(_merge_r(by), f"{key_types}, n long, weights array<double>, unique boolean")
+
+
+def least_squares_of_earlier_steps(df: DataFrame, by: Sequence[str], step: str, width_col: str = "width") -> DataFrame:
+    """For each ``step`` of a group, the fit to its rows of all smaller steps: ``(by..., step, n, weights, mean)``.
+
+    ``mean`` is the mean target of those ``n`` rows. ``weights`` is null where they are
+    not the only minimisers. The rows are read once: factors of single steps are
+    added up, step by step.
+    """
+    by = list(by)
+    partial, _ = _factors(df, [*by, step], width_col)
+    types = ", ".join(f"{c} {df.schema[c].dataType.simpleString()}" for c in [*by, step])
+    return partial.groupBy(*by).applyInPandas(_earlier_fits(by, step), f"{types}, n long, weights array<double>, mean double")

@@ -21,7 +21,7 @@ from sparkfit.functions.vectors import dot, with_intercept
 from sparkfit.operators.blocks import pack_blocks
 from sparkfit.operators.indexing import zip_with_index
 from sparkfit.operators.training import (
-    HISTORY_SCHEMA, Batch, Entry, Run, Settings, full_cost, history_frame, history_rows, train_loop,
+    ACCUMULATORS, GRADIENT_MODES, HISTORY_SCHEMA, Batch, Entry, Run, Settings, full_cost, history_frame, history_rows, train_loop,
     train_runs,
 )
 from sparkfit.plans.examples import clean, feature_scales, standardized
@@ -276,10 +276,12 @@ def kfold_cost(spark: SparkSession, base: str, folds: int = 5, steps: int = 199,
 
 
 def _settings_of(row) -> Settings:
+    """The settings of a request; SGD has no accumulator, so it ignores what the request says there."""
+    adagrad = (row["optimizer"] or "").strip().lower() == "adagrad"
     return Settings(
         optimizer=row["optimizer"], steps=row["steps"], rate=row["learning_rate"], momentum=row["momentum"],
         fraction=row["batch_fraction"], block_size=row["block_size"], seed=row["random_state"],
-        gradient_mode=row["gradient_mode"], accumulator=row["accumulator"],
+        gradient_mode=row["gradient_mode"], accumulator=row["accumulator"] if adagrad else None,
         init_weights=list(row["init_weights"]) if row["init_weights"] is not None else None,
     ).normalised()
 
@@ -300,10 +302,12 @@ def request_problem(row, widths: dict, has_rows: set) -> str | None:
     w = s.init_weights
     if w is not None and (len(w) != widths[row["dataset"]] + 1 or not all(v is not None and math.isfinite(v) for v in w)):
         return "init_weights"
-    if s.gradient_mode not in ("sum", "mean"):
+    if row["gradient_mode"] not in GRADIENT_MODES:
         return "gradient_mode"
     if row["dataset"] not in has_rows:
         return "no_clean_rows"
+    if s.accumulator not in ACCUMULATORS:
+        return "accumulator"
     return None
 
 

@@ -13,11 +13,12 @@ import pandas as pd
 
 TABLES = [
     "examples", "dataset_specs", "point_lines", "feature_points", "start_centres", "cluster_runs", "train_runs",
-    "model_weights", "run_checkpoints", "embeddings",
+    "model_weights", "run_checkpoints", "embeddings", "pages",
 ]
 PLAN_MODULES = [
     "sparkfit.plans.examples", "sparkfit.plans.regression", "sparkfit.plans.batches", "sparkfit.plans.training",
-    "sparkfit.plans.clustering", "sparkfit.plans.csv_points", "sparkfit.plans.dataset_ops", "sparkfit.streaming.jobs",
+    "sparkfit.plans.clustering", "sparkfit.plans.csv_points", "sparkfit.plans.dataset_ops", "sparkfit.plans.ordered",
+    "sparkfit.plans.model_upkeep", "sparkfit.streaming.jobs",
 ]
 
 

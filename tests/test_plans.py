@@ -136,6 +136,19 @@ def test_training_requests_validation(spark, base):
             assert r["final_weights"] is None
 
 
+@pytest.mark.parametrize("change, problem", [
+    ({}, None), ({"optimizer": " AdaGrad "}, None), ({"gradient_mode": " MEAN "}, "gradient_mode"),
+    ({"accumulator": "other"}, None), ({"accumulator": "other", "optimizer": "adagrad"}, "accumulator"),
+    ({"dataset": "empty", "accumulator": "other", "optimizer": "adagrad"}, "no_clean_rows"),
+])
+def test_first_problem_of_a_request(change, problem):
+    request = {
+        "optimizer": "sgd", "steps": 5, "learning_rate": 0.1, "momentum": 0.9, "batch_fraction": 0.5, "block_size": 3,
+        "random_state": 1, "gradient_mode": "mean", "accumulator": None, "init_weights": None, "dataset": "d",
+    }
+    assert training.request_problem(request | change, {"d": 2, "empty": 2}, {"d"}) == problem
+
+
 def test_curves_grid_and_given_weights(spark, base):
     curves = training.compare_optimizer_curves(spark, base)
     assert curves.count() == 2 * (199 - 1)
