@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 TWO_POW_52 = float(2**52)
 
 # Names of the independent random streams used by the jobs.
-STREAM_SAMPLE = "sample"   # exact samples without replacement, whole-block mini-batches
+STREAM_SAMPLE = "sample"   # exact samples without replacement
+STREAM_STRIDE = "stride"   # whole-block mini-batches: the permutation's stride ...
+STREAM_SHIFT = "shift"     # ... and its shift
 STREAM_DRAW = "draw"       # draws with replacement
 STREAM_ROW = "row"         # row-wise mini-batches inside blocks
 STREAM_INIT = "init"       # k-means starting points

@@ -2,30 +2,36 @@
 
 A batch for step ``t`` is drawn with seed ``s + t``:
 
-* **whole blocks** when ``B >= ceil(1/f)``: the ``floor(f*B + 0.5)`` blocks with
-  the smallest ``h(s+t, 'sample', block_id)`` (ties by id);
+* **whole blocks** when ``B >= ceil(1/f)``: ``m = floor(f*B + 0.5)`` blocks. Each step
+  has its own permutation of the block numbers, ``(stride * block_id + shift) mod B``
+  with a stride that has no factor in common with ``B``; the batch is every block whose
+  image is below ``m``. A block's membership follows from its number alone, so nothing
+  is ranked or joined to draw a batch, however many blocks there are;
 * **rows of every block** otherwise: from a block of size ``z`` the
   ``max(1, floor(f*z + 0.5))`` positions with the smallest ``h(s+t, 'row', pos)``.
   Every block uses the same seed, so blocks of equal size give the same
   positions, and there are only two block sizes.
 
 A *plan* frame holds one row per run: its group keys, ``n_rows``, ``n_blocks``,
-``fraction``, ``seed``, ``t_lo`` and ``t_hi`` (the steps to draw). Thresholds
-for all steps of all runs come out of one selection job, so a run of 199 steps
-costs a handful of Spark jobs rather than one per step.
+``fraction``, ``seed``, ``t_lo`` and ``t_hi`` (the steps to draw).
 """
 
 from __future__ import annotations
 
+import functools
+import math
+import operator
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from sparkfit.functions.rng import STREAM_ROW, STREAM_SAMPLE, hash52
-from sparkfit.operators.sampling import at_or_below, kth_smallest
+from sparkfit.functions.rng import STREAM_ROW, STREAM_SHIFT, STREAM_STRIDE, hash52, hash52_value
 from sparkfit.session import broadcast_within
 
+DRAWS = "array<struct<t: int, stride: bigint, shift: bigint>>"
+
 
 def with_plan_columns(plan: DataFrame) -> DataFrame:
     """Derive mode, batch sizes and the two block sizes of every run."""
@@ -61,18 +67,41 @@ def plan_bounds(plan: DataFrame) -> tuple[int, int, int, int]:
     return int(row["r"]), int(row["t"] or 0), int(row["b"] or 0), int(row["z"] or 0)
 
 
-def block_thresholds(block_ids: DataFrame, plan: DataFrame, by: Sequence[str], bounds: tuple | None = None) -> DataFrame:
-    """``(by..., t, _th, _tk)`` for every whole-block run and step.
+def draw_of(seed: int, n_blocks: int) -> tuple[int, int]:
+    """Stride and shift of the permutation of ``n_blocks`` blocks that belongs to ``seed``."""
+    # Products of a stride and a block number must fit 64 bits.
+    stride = 1 + hash52_value(seed, STREAM_STRIDE, n_blocks) % min(n_blocks, 2**62 // n_blocks)
+    while math.gcd(stride, n_blocks) > 1:
+        stride += 1
+    return stride, hash52_value(seed, STREAM_SHIFT, n_blocks) % n_blocks
+
+
+def is_drawn(block_id, stride, shift, n_blocks, m_blocks) -> Column:
+    """Whether a block belongs to the batch with this permutation."""
+    return F.pmod(stride * block_id + shift, n_blocks) < m_blocks
+
+
+def block_draws(plan: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``(by..., n_blocks, m_blocks, draws)``: the permutations of all steps of every whole-block run.
 
-    ``block_ids`` lists the ``(by..., block_id)`` pairs of the blocked data, one
-    row per block.
+    One row per run, marked for broadcast; its size follows from the runs' steps.
     """
     by = list(by)
-    runs, steps, blocks, _ = bounds or plan_bounds(plan)
-    p = broadcast_within(with_plan_columns(plan).where("whole_blocks").select(*by, "seed", "t_lo", "t_hi", "m_blocks"), runs)
-    cand = block_ids.join(p, by).select(*by, F.col("block_id").alias("_key"), "seed", "m_blocks", _steps())
-    cand = cand.withColumn("_h", hash52(F.col("seed") + F.col("t"), STREAM_SAMPLE, F.col("_key")))
-    return kth_smallest(cand, [*by, "t"], "m_blocks", max_group_rows=blocks)
+    runs = with_plan_columns(plan).where("whole_blocks").collect()
+    rows = [
+        (*[r[c] for c in by], r["n_blocks"], r["m_blocks"],
+         [(t, *draw_of(r["seed"] + t, r["n_blocks"])) for t in range(r["t_lo"], r["t_hi"] + 1)])
+        for r in runs
+    ]
+    keys = T.StructType([plan.schema[c] for c in by])
+    schema = T.StructType([*keys, *T.StructType.fromDDL(f"n_blocks bigint, m_blocks bigint, draws {DRAWS}")])
+    return broadcast_within(plan.sparkSession.createDataFrame(rows, schema), len(rows))
+
+
+def drawing_steps() -> Column:
+    """The steps whose batch holds the row's ``block_id``; the row has the columns of :func:`block_draws`."""
+    drawn = lambda d: is_drawn(F.col("block_id"), d["stride"], d["shift"], F.col("n_blocks"), F.col("m_blocks"))
+    return F.transform(F.filter("draws", drawn), lambda d: d["t"])
 
 
 def row_choices(plan: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -104,32 +133,7 @@ def row_choices(plan: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def thresholds_by_run(thresholds: DataFrame, by: Sequence[str], runs: int) -> DataFrame:
-    """One row per run: its thresholds as arrays indexed by ``t - t_lo``, marked for broadcast.
-
-    The frame holds one row per run (and arrays of the run's steps), so its size
-    is fixed by the parameters.
-    """
-    by = list(by)
-    packed = thresholds.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("t", "_th", "_tk"))).alias("_thr"))
-    return broadcast_within(packed, runs)
-
-
-def drawing_steps(seed, block_id, t_lo, t_hi, thr) -> F.Column:
-    """The steps in ``t_lo..t_hi`` whose whole-block batch contains ``block_id``.
-
-    ``thr`` is the run's sorted array of ``(t, _th, _tk)``. Only the drawing
-    steps are returned, so expanding a block over them copies its row about
-    ``f * steps`` times rather than once per step.
-    """
-    def drawn(t):
-        th = F.element_at(thr, (t - t_lo + 1).cast("int"))
-        return at_or_below(hash52(seed + t, STREAM_SAMPLE, block_id), block_id, th["_th"], th["_tk"])
-
-    return F.filter(F.sequence(t_lo, t_hi), drawn)
-
-
-def batch_members(blocked: DataFrame, plan: DataFrame, by: Sequence[str], block_ids: DataFrame | None = None) -> DataFrame:
+def batch_members(blocked: DataFrame, plan: DataFrame, by: Sequence[str]) -> DataFrame:
     """``blocked`` rows with a ``t`` column: one row per step that draws them.
 
     Used to list or replay batches. Training does not go through it: it sums
@@ -137,50 +141,31 @@ def batch_members(blocked: DataFrame, plan: DataFrame, by: Sequence[str], block_
     """
     by = list(by)
     pc = with_plan_columns(plan)
-    bounds = plan_bounds(plan)
-    runs, steps = bounds[0], bounds[1]
-    if block_ids is None:
-        block_ids = blocked.select(*by, "block_id").distinct()
-    thr = thresholds_by_run(block_thresholds(block_ids, plan, by, bounds), by, runs)
-    pb = broadcast_within(pc.where("whole_blocks").select(*by, "seed", "t_lo", "t_hi"), runs)
-    steps_of = drawing_steps(F.col("seed"), F.col("block_id"), F.col("t_lo"), F.col("t_hi"), F.col("_thr"))
-    chosen = block_ids.join(pb, by).join(thr, by).select(*by, "block_id", F.explode(steps_of).alias("t"))
-    whole = blocked.join(chosen, [*by, "block_id"])
+    runs, steps, _, largest = plan_bounds(plan)
+    draws = block_draws(plan, by)
+    whole = blocked.drop("n_blocks").join(draws, by).withColumn("t", F.explode(drawing_steps()))
+    whole = whole.select(*blocked.columns, "t")
     pr = broadcast_within(pc.where(~F.col("whole_blocks")).select(*by, "n_large", "size_small"), runs)
     rows = (
         blocked.join(pr, by)
         .withColumn("block_size", block_size_of("block_id"))
-        .join(broadcast_within(row_choices(plan, by), runs * steps * 2 * bounds[3]), [*by, "block_size", "pos"])
+        .join(broadcast_within(row_choices(plan, by), runs * steps * 2 * largest), [*by, "block_size", "pos"])
         .drop("block_size", "n_large", "size_small")
     )
     return whole.unionByName(rows.select(*whole.columns))
 
 
-def selections(thresholds: DataFrame | None, choices: DataFrame | None, by: str) -> dict:
-    """Driver-side selections of one run per step: ``t -> ('blocks', th, tk)`` or ``('rows', {size: [pos]})``.
-
-    Both frames hold one or a few rows per step, bounded by the run's steps
-    and block size, so they are safe to hold on the driver.
-    """
-    out: dict = {}
-    if thresholds is not None:
-        for r in thresholds.collect():
-            out[int(r["t"])] = ("blocks", int(r["_th"]), int(r["_tk"]))
-    if choices is not None:
-        for r in choices.collect():
-            entry = out.setdefault(int(r["t"]), ("rows", {}))
-            entry[1].setdefault(int(r["block_size"]), []).append(int(r["pos"]))
-    return out
-
-
-def step_condition(selection, seed: int, step: int, n_large: int, size_small: int) -> F.Column:
-    """A filter selecting the batch rows of one step from its driver-side selection."""
-    if selection[0] == "blocks":
-        _, th, tk = selection
-        h = hash52(F.lit(seed + step), STREAM_SAMPLE, F.col("block_id"))
-        return at_or_below(h, F.col("block_id"), F.lit(th), F.lit(tk))
-    size = F.when(F.col("block_id") < F.lit(n_large), F.lit(size_small + 1)).otherwise(F.lit(size_small))
-    cond = F.lit(False)
-    for z, positions in selection[1].items():
-        cond = cond | ((size == F.lit(z)) & F.col("pos").isin(sorted(positions)))
-    return cond
+def batch_conditions(plan: DataFrame, by: str) -> dict[int, Column]:
+    """For a plan of one run, the filter that selects the rows of each step's batch."""
+    row = with_plan_columns(plan).first()
+    steps = range(row["t_lo"], row["t_hi"] + 1)
+    if row["whole_blocks"]:
+        n_blocks, m_blocks = F.lit(row["n_blocks"]), F.lit(row["m_blocks"])
+        draws = {t: map(F.lit, draw_of(row["seed"] + t, row["n_blocks"])) for t in steps}
+        return {t: is_drawn(F.col("block_id"), *draw, n_blocks, m_blocks) for t, draw in draws.items()}
+    size = F.when(F.col("block_id") < row["n_large"], row["size_small"] + 1).otherwise(row["size_small"])
+    positions: dict = {}
+    for r in row_choices(plan, [by]).collect():  # at most two blocks' positions for each step
+        positions.setdefault(r["t"], {}).setdefault(r["block_size"], []).append(r["pos"])
+    chosen = {t: [(size == z) & F.col("pos").isin(sorted(p)) for z, p in positions[t].items()] for t in steps}
+    return {t: functools.reduce(operator.or_, conditions) for t, conditions in chosen.items()}

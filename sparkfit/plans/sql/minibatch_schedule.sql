@@ -15,13 +15,16 @@ shape AS (SELECT count(*) AS n_rows, greatest(1, count(*) // 10) AS n_blocks FRO
 blk AS (SELECT ds.*, idx % n_blocks AS block_id, idx // n_blocks AS pos, n_rows, n_blocks FROM ds, shape),
 steps AS (SELECT unnest(range(1, 6)) AS t),
 sized AS (SELECT blk.*, CASE WHEN block_id < n_rows - (n_rows // n_blocks) * n_blocks THEN n_rows // n_blocks + 1 ELSE n_rows // n_blocks END AS bsize FROM blk),
-bcand AS (SELECT t, b.block_id, CAST(('0x' || substr(md5(concat_ws(':', 123 + t, 'sample', b.block_id)), 1, 13)) AS BIGINT) AS h FROM (SELECT DISTINCT block_id FROM blk) b, steps),
-branked AS (SELECT *, row_number() OVER (PARTITION BY t ORDER BY h, block_id) AS r FROM bcand),
-bchosen AS (SELECT t, block_id FROM branked, shape WHERE r <= floor(0.1 * n_blocks + 0.5) AND n_blocks >= ceil(1 / 0.1)),
+draws AS (
+  SELECT t, CAST(('0x' || substr(md5(concat_ws(':', 123 + t, 'shift', n_blocks)), 1, 13)) AS BIGINT) % n_blocks AS shift,
+    list_filter(range(least_stride, least_stride + 1000), lambda k: gcd(k, n_blocks) = 1)[1] AS stride
+  FROM (SELECT t, n_blocks, 1 + CAST(('0x' || substr(md5(concat_ws(':', 123 + t, 'stride', n_blocks)), 1, 13)) AS BIGINT) % n_blocks AS least_stride FROM steps, shape)
+),
 classes AS (SELECT DISTINCT bsize FROM sized),
 rcand AS (SELECT t, bsize, p AS pos, CAST(('0x' || substr(md5(concat_ws(':', 123 + t, 'row', p)), 1, 13)) AS BIGINT) AS h FROM (SELECT bsize, unnest(range(bsize)) AS p FROM classes), steps),
 rranked AS (SELECT *, row_number() OVER (PARTITION BY t, bsize ORDER BY h, pos) AS r FROM rcand),
 rchosen AS (SELECT t, bsize, pos FROM rranked, shape WHERE r <= greatest(1, floor(0.1 * bsize + 0.5)) AND n_blocks < ceil(1 / 0.1))
-SELECT CAST(c.t AS INTEGER) AS step, example_id, blk.block_id FROM blk JOIN bchosen c ON blk.block_id = c.block_id
+SELECT CAST(t AS INTEGER) AS step, example_id, block_id FROM blk, draws
+WHERE (stride * block_id + shift) % n_blocks < floor(0.1 * n_blocks + 0.5) AND n_blocks >= ceil(1 / 0.1)
 UNION ALL
 SELECT CAST(c.t AS INTEGER) AS step, example_id, s.block_id FROM sized s JOIN rchosen c ON s.bsize = c.bsize AND s.pos = c.pos

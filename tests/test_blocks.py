@@ -1,5 +1,9 @@
 """Round-robin blocks and mini-batch selection."""
 
+import math
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,6 +57,28 @@ def test_all_steps_have_exact_sizes(spark):
     assert per_step == {t: 10 for t in range(1, 31)}
 
 
-def test_step_one_blocks_of_the_demo(spark):
-    members = mb.batch_members(blocked(spark, 1000, 10), plan(spark, 1000, 100, 0.1, 123, 1, 1), ["_run"])
-    assert sorted({r["block_id"] for r in members.collect()}) == [0, 10, 13, 15, 34, 68, 73, 82, 87, 89]
+@pytest.mark.parametrize("n_blocks", [1, 2, 12, 97, 360, 5000])
+def test_every_step_permutes_the_blocks(n_blocks):
+    drawn = Counter()
+    for seed in range(300):
+        stride, shift = mb.draw_of(seed, n_blocks)
+        images = [(stride * b + shift) % n_blocks for b in range(n_blocks)]
+        assert len(set(images)) == n_blocks
+        drawn.update(b for b, image in enumerate(images) if image < n_blocks / 4)
+    if 1 < n_blocks < 100:
+        # Each block is equally likely: the counts stay within five standard deviations.
+        share = math.ceil(n_blocks / 4) / n_blocks
+        assert all(abs(drawn[b] - 300 * share) < 5 * math.sqrt(300 * share * (1 - share)) for b in range(n_blocks))
+
+
+def test_products_fit_64_bits():
+    for n_blocks in (10**6, 10**10, 10**12):
+        stride, shift = mb.draw_of(7, n_blocks)
+        assert stride * (n_blocks - 1) + shift < 2**63
+
+
+def test_batches_are_drawn_without_ranking_or_shuffling(spark):
+    ids = spark.range(1000).select(F.lit(0).alias("_run"), F.col("id").alias("block_id"), F.lit(0).alias("pos"), F.lit(1000).alias("n_blocks"))
+    chosen = ids.drop("n_blocks").join(mb.block_draws(plan(spark, 1000, 1000, 0.1, 1, 1, 50), ["_run"]), "_run")
+    text = chosen.select("block_id", F.explode(mb.drawing_steps()))._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in text and "Exchange hash" not in text
