@@ -181,7 +181,8 @@ def _links(rows: DataFrame, similarity: float, *keys: str) -> DataFrame:
     def compare(block: pa.Table) -> pa.Table:
         return _compare_block(block, similarity)
 
-    return rows.groupBy(*keys).applyInArrow(compare, "node bigint, other bigint")
+    # Dealt by all keys, as joins before leave the blocks of one group together.
+    return rows.repartition(*keys).groupBy(*keys).applyInArrow(compare, "node bigint, other bigint")
 
 
 def _block(doc: str, blocks: Column) -> Column:
