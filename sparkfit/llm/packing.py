@@ -5,12 +5,14 @@ sequences are filled. The pieces then take their places in the plan by their ran
 among those of equal length.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from sparkfit.llm.bin_completion import complete_bins
 from sparkfit.llm.frames import free_name, stored
@@ -74,6 +76,23 @@ def _slots(plan) -> list[tuple[int, int, int, int, int]]:
     return slots
 
 
+def _placer(slots):
+    """Finds the place of the piece that is number ``rank`` among those of its size."""
+
+    @arrow_udf("struct<sequence_id: bigint, offset: bigint>")
+    def place(sizes: pa.Array, ranks: pa.Array) -> pa.Array:
+        sizes, ranks = sizes.to_numpy(), ranks.to_numpy()
+        found = np.zeros((2, len(sizes)), np.int64)
+        for size in np.unique(sizes):
+            of_size = np.flatnonzero(sizes == size)
+            first, _, sequence, offset = slots.value[size].T
+            at = np.searchsorted(first, ranks[of_size], "right") - 1
+            found[:, of_size] = sequence[at] + ranks[of_size] - first[at], offset[at]
+        return pa.StructArray.from_arrays([pa.array(column) for column in found], ["sequence_id", "offset"])
+
+    return place
+
+
 def pack_sequences(pieces: DataFrame, capacity: int = CAPACITY, length: str = "length") -> DataFrame:
     """Add ``sequence_id`` and ``offset``: in which sequence each piece stands, and where.
 
@@ -87,13 +106,11 @@ def pack_sequences(pieces: DataFrame, capacity: int = CAPACITY, length: str = "l
     counts = np.zeros(capacity + 1, np.int64)
     for size, n in kept.groupBy(length).count().collect():  # at most one row for each length
         counts[size] = n
-    slots = kept.sparkSession.createDataFrame(
-        _slots(complete_bins(counts)), "size bigint, first bigint, after bigint, sequence bigint, offset bigint"
-    )
+    slots = defaultdict(list)
+    for size, *slot in _slots(complete_bins(counts)):  # their number depends on the capacity alone
+        slots[size].append(slot)
+    shared = kept.sparkSession.sparkContext.broadcast({size: np.array(s, np.int64) for size, s in slots.items()})
     ranked = zip_with_index(kept.select(F.col(row).alias("row"), F.col(length).alias("size")), ["row"], "rank", ["size"])
-    places = (
-        ranked.join(F.broadcast(slots), "size")  # its size depends on the capacity alone
-        .where("first <= rank and rank < after")
-        .select(F.col("row").alias(row), (F.col("sequence") + F.col("rank") - F.col("first")).alias("sequence_id"), "offset")
-    )
+    places = ranked.select(F.col("row").alias(row), _placer(shared)("size", "rank").alias("at"))
+    places = places.select(row, F.col("at.sequence_id").alias("sequence_id"), F.col("at.offset").alias("offset"))
     return kept.join(places, row).select(*pieces.columns, "sequence_id", "offset")
