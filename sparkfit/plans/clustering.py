@@ -7,6 +7,8 @@ their features are non-null, finite and as wide as their segment's centres.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +18,7 @@ from sparkfit.functions.vectors import distance_to, finite_vector, sum_elements
 from sparkfit.operators import kmeans
 from sparkfit.operators.cleaning import latest_versions
 from sparkfit.operators.indexing import top_k_per_group
+from sparkfit.plans.examples import utc_date
 from sparkfit.session import bounded_broadcast, output_dir, read_table, reliable_checkpoint
 from sparkfit.sources.keyed_table import PartitionedTable
 
@@ -411,3 +414,30 @@ def run_cluster_requests(spark: SparkSession, base: str, out: str | None = None)
     df = spark.createDataFrame(rows, schema)
     PartitionedTable(spark, f"{out}/centres", "run_id").merge(df, lambda _state, arrivals: arrivals)
     return df
+
+
+def track_monthly_centres(spark: SparkSession, base: str, rounds: int = 5, out: str | None = None) -> DataFrame:
+    """Cluster every segment month by month, each time from the centres of the months before.
+
+    ``moved`` is how far a centre ends from where it began that month. A centre that loses
+    all its measurements is missing for the rest of the month and returns in the next one
+    at its last known place. Measurements are written by month under ``out``, so that a
+    month reads only its own.
+    """
+    out = out or output_dir(spark, "monthly_points")
+    given = start_centres(spark, base)
+    measured = read_table(spark, base, "feature_points").distinct()
+    month = F.trunc(utc_date("observed_at"), "month").alias("month")
+    valid_points(measured, given).select("segment", "features", month).write.partitionBy("month").parquet(f"{out}/points")
+    points = spark.read.schema("segment string, features array<double>, month date").parquet(f"{out}/points")
+
+    latest, rows = centres_by_segment(given), []
+    segments = points.select("month", "segment").distinct().collect()  # one row for each segment and month
+    for now in sorted({r["month"] for r in segments}):
+        start = {r["segment"]: dict(latest[r["segment"]]) for r in segments if r["month"] == now}
+        for segment, result in kmeans.fit(points.where(F.col("month") == F.lit(now)), ["segment"], start, rounds).items():
+            for cluster_id, centre in result.centres.items():
+                moved = math.dist(centre, start[segment][cluster_id])
+                rows.append((segment, now, cluster_id, int(result.sizes[cluster_id]), [float(v) for v in centre], moved))
+            latest[segment].update(result.centres)
+    return spark.createDataFrame(rows, "segment string, month date, cluster_id int, size long, centre array<double>, moved double")
