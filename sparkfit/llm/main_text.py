@@ -157,11 +157,11 @@ def add_main_text(pages: DataFrame, model: PageModel, name: str = "text", html:
     """
     if name.lower() in map(str.lower, pages.columns):
         raise ValueError(f"the pages already have a column {name}")
-    shared = pages.sparkSession.sparkContext.broadcast(model)  # one number for each feature of the labelled pages
+    shared = pages.sparkSession.sparkContext.broadcast((model.weights, model.links))  # one number for each feature of the labelled pages
 
     @arrow_udf(StringType())
     def extract(column: pa.Array) -> pa.Array:
-        known: dict = {}
-        return pa.array([main_text(html.as_py(), shared.value, known) for html in column], pa.string())
+        model, known = PageModel(*shared.value), {}
+        return pa.array([main_text(html.as_py(), model, known) for html in column], pa.string())
 
     return pages.withColumn(name, extract(F.col(html)))
