@@ -1,7 +1,7 @@
 """Structured Streaming jobs over arriving examples and measured points.
 
-Every job reads a table folder as a file stream (``readStream`` with a file
-name filter, at most ``max_files`` new files per micro-batch), runs with an
+Every job reads a table's files as a file stream (``readStream`` with a file
+name pattern, at most ``max_files`` new files per micro-batch), runs with an
 ``availableNow`` trigger and a checkpoint, and returns its final result table.
 Stateless jobs append to a Parquet sink, which the checkpoint makes exactly
 once across restarts. Stateful jobs merge every micro-batch into a versioned
@@ -33,13 +33,16 @@ STREAM_DATASET = "tide_wear"
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """The files of table ``name`` in ``folder`` as a stream: ``name.parquet`` or ``name-<number>.parquet``."""
-    files = f"{name}{{,-[0-9]*}}.parquet"
-    schema = spark.read.option("pathGlobFilter", files).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", files)
+    """The files of table ``name`` in ``folder`` as a stream.
+
+    The table is ``name.parquet`` and every ``name-<number>.parquet`` that lands beside it, each
+    a single file or a folder of part files.
+    """
+    files = f"{folder.rstrip('/')}/{name}{{,-[0-9]*}}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(files).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
-    return reader.parquet(folder)
+    return reader.parquet(files)
 
 
 def _run(writer, checkpoint: str) -> None:

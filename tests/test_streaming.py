@@ -118,3 +118,37 @@ def test_partitioned_table_rewrites_only_touched_partitions(spark, tmp_path):
 
     before, after = json.loads(first["extras"])["parts"], json.loads(table.current()["extras"])["parts"]
     assert before["1"] == after["1"] and before["2"] != after["2"]
+
+
+# Small tables made up for the tests below, each stored as a folder of part files.
+PART_TABLES = {
+    "dataset_specs": ("dataset string, n_features int", [("flow", 1)]),
+    "model_weights": ("model_id long, dataset string, weights array<double>, trained_at timestamp", [
+        (7, "flow", [1.0, 2.0], "2026-01-01 00:00:00")]),
+    "examples": ("example_id long, dataset string, event_time timestamp, ingested_at timestamp, batch_id long, "
+                 "target double, features array<double>", [
+        (1, "flow", "2026-01-05 00:10:00", "2026-01-05 00:20:00", 0, 3.0, [1.0]),
+        (2, "flow", "2026-01-05 00:30:00", "2026-01-05 00:40:00", 0, 4.0, [2.0]),
+        (3, "flow", "2026-01-05 01:10:00", "2026-01-05 01:20:00", 1, 1.0, [0.0])]),
+    "start_centres": ("segment string, cluster_id int, centre array<double>", [("pump", 0, [0.0]), ("pump", 1, [10.0])]),
+    "feature_points": ("point_id long, segment string, observed_at timestamp, features array<double>", [
+        (1, "pump", "2026-01-05 00:00:00", [1.0]), (2, "pump", "2026-01-05 01:00:00", [8.0]),
+        (3, "pump", "2026-01-05 02:00:00", [3.0])]),
+}
+
+
+@pytest.fixture(scope="module")
+def part_tables(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("parts"))
+    for name, (schema, rows) in PART_TABLES.items():
+        columns = [c.split() for c in schema.split(", ")]
+        text = ", ".join(f"{c} {'string' if kind == 'timestamp' else kind}" for c, kind in columns)
+        df = spark.createDataFrame(rows, text).select(*[F.col(c).cast(kind) for c, kind in columns])
+        df.repartition(2, columns[0][0]).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_labels_of_a_table_of_part_files(spark, part_tables, tmp_path):
+    got = jobs.stream_assign_points(spark, part_tables, out=str(tmp_path))
+    assert sorted((r["point_id"], r["cluster_id"], r["distance"]) for r in got.collect()) == [
+        (1, 0, 1.0), (2, 1, 2.0), (3, 0, 3.0)]
