@@ -152,3 +152,9 @@ def test_labels_of_a_table_of_part_files(spark, part_tables, tmp_path):
     got = jobs.stream_assign_points(spark, part_tables, out=str(tmp_path))
     assert sorted((r["point_id"], r["cluster_id"], r["distance"]) for r in got.collect()) == [
         (1, 0, 1.0), (2, 1, 2.0), (3, 0, 3.0)]
+
+
+def test_online_model_of_a_table_of_part_files(spark, part_tables, tmp_path):
+    got = jobs.online_sgd_stream(spark, part_tables, dataset="flow", out=str(tmp_path)).orderBy("step").collect()
+    assert [(r["batch_id"], r["n"]) for r in got] == [(0, 2), (1, 1)]
+    assert got[0]["batch_cost"] == 6.25 and got[0]["weights"] == pytest.approx([0.35, 0.55])
