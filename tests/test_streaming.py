@@ -158,3 +158,8 @@ def test_online_model_of_a_table_of_part_files(spark, part_tables, tmp_path):
     got = jobs.online_sgd_stream(spark, part_tables, dataset="flow", out=str(tmp_path)).orderBy("step").collect()
     assert [(r["batch_id"], r["n"]) for r in got] == [(0, 2), (1, 1)]
     assert got[0]["batch_cost"] == 6.25 and got[0]["weights"] == pytest.approx([0.35, 0.55])
+
+
+def test_counts_of_a_table_of_part_files(spark, part_tables, tmp_path):
+    got = jobs.stream_dataset_counts(spark, part_tables, out=str(tmp_path))
+    assert [(r["dataset"], str(r["event_day"]), *r[2:]) for r in got.collect()] == [("flow", "2026-01-05", 3, 3)]
