@@ -163,3 +163,8 @@ def test_online_model_of_a_table_of_part_files(spark, part_tables, tmp_path):
 def test_counts_of_a_table_of_part_files(spark, part_tables, tmp_path):
     got = jobs.stream_dataset_counts(spark, part_tables, out=str(tmp_path))
     assert [(r["dataset"], str(r["event_day"]), *r[2:]) for r in got.collect()] == [("flow", "2026-01-05", 3, 3)]
+
+
+def test_hourly_cost_of_a_table_of_part_files(spark, part_tables, tmp_path):
+    got = jobs.stream_hourly_cost(spark, part_tables, out=str(tmp_path), max_files=1)
+    assert sorted((r["window_start"].hour, r["n"], r["cost"]) for r in got.collect()) == [(0, 2, 0.25), (1, 1, 0.0)]
