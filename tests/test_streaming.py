@@ -168,3 +168,9 @@ def test_counts_of_a_table_of_part_files(spark, part_tables, tmp_path):
 def test_hourly_cost_of_a_table_of_part_files(spark, part_tables, tmp_path):
     got = jobs.stream_hourly_cost(spark, part_tables, out=str(tmp_path), max_files=1)
     assert sorted((r["window_start"].hour, r["n"], r["cost"]) for r in got.collect()) == [(0, 2, 0.25), (1, 1, 0.0)]
+
+
+def test_scores_of_a_table_of_part_files(spark, part_tables, tmp_path):
+    got = jobs.stream_score_examples(spark, part_tables, out=str(tmp_path))
+    assert sorted((r["example_id"], r["model_id"], r["residual"]) for r in got.collect()) == [
+        (1, 7, 0.0), (2, 7, 1.0), (3, 7, 0.0)]
