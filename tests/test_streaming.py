@@ -174,3 +174,8 @@ def test_scores_of_a_table_of_part_files(spark, part_tables, tmp_path):
     got = jobs.stream_score_examples(spark, part_tables, out=str(tmp_path))
     assert sorted((r["example_id"], r["model_id"], r["residual"]) for r in got.collect()) == [
         (1, 7, 0.0), (2, 7, 1.0), (3, 7, 0.0)]
+
+
+def test_upserts_of_a_table_of_part_files(spark, part_tables, tmp_path):
+    got = jobs.stream_upsert_examples(spark, part_tables, out=str(tmp_path))
+    assert sorted((r["example_id"], r["target"]) for r in got.collect()) == [(1, 3.0), (2, 4.0), (3, 1.0)]
