@@ -179,3 +179,8 @@ def test_scores_of_a_table_of_part_files(spark, part_tables, tmp_path):
 def test_upserts_of_a_table_of_part_files(spark, part_tables, tmp_path):
     got = jobs.stream_upsert_examples(spark, part_tables, out=str(tmp_path))
     assert sorted((r["example_id"], r["target"]) for r in got.collect()) == [(1, 3.0), (2, 4.0), (3, 1.0)]
+
+
+def test_moving_centres_of_a_table_of_part_files(spark, part_tables, tmp_path):
+    got = jobs.streaming_kmeans(spark, part_tables, segment="pump", out=str(tmp_path)).collect()
+    assert sorted((r["cluster_id"], r["centre"], r["weight"]) for r in got) == [(0, [2.0], 2.0), (1, [8.0], 1.0)]
