@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkfit.operators import minibatch as mb
-from sparkfit.operators.blocks import pack_blocks
+from sparkfit.operators.blocks import pack_blocks, pack_sorted_blocks
+from sparkfit.operators.indexing import sort_into_partitions
 
 
 def sizes(spark, n, g):
@@ -82,3 +83,16 @@ def test_batches_are_drawn_without_ranking_or_shuffling(spark):
     chosen = ids.drop("n_blocks").join(mb.block_draws(plan(spark, 1000, 1000, 0.1, 1, 1, 50), ["_run"]), "_run")
     text = chosen.select("block_id", F.explode(mb.drawing_steps()))._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in text and "Exchange hash" not in text
+
+
+def test_rows_sorted_once_are_packed_for_any_selection(spark, capsys):
+    df = spark.range(300).select((F.col("id") * 7 % 300).alias("id"), (F.col("id") % 3).alias("g"), (F.col("id") % 5).alias("fold"))
+    ordered = sort_into_partitions(df, ["g", "id"], 6)
+    parts = [(pack_sorted_blocks(ordered.where(F.col("fold") != k), 10, by=["g"]),
+              pack_blocks(df.where(F.col("fold") != k), "id", 10, by=["g"])) for k in (0, 3)]
+    columns = ["id", "g", "idx", "block_id", "pos", "n_rows", "n_blocks"]
+    got = parts[0][0].unionByName(parts[1][0]).select(columns)
+    assert sorted(got.collect()) == sorted(parts[0][1].unionByName(parts[1][1]).select(columns).collect())
+    capsys.readouterr()
+    got.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out  # numbering moves no row
